@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.columns import FEATURES, TARGET
+from tradelens.functions.joins import attach_one_row
 from tradelens.functions.nulls import finite_or_null, is_missing
 from tradelens.functions.quantiles import interpolated_quantiles
 
@@ -191,8 +192,7 @@ def column_profile(df: DataFrame, features: Sequence[str] = FEATURES, target: st
         ((n + 1) * F.col("_g2") + 6) * (n - 1) / ((n - 2) * (n - 3)),
     )
     return (
-        names.join(stats, "column_name", "left")
-        .join(F.broadcast(total), how="inner")
+        attach_one_row(names.join(stats, "column_name", "left"), total)
         .select(
             "column_name",
             (F.col("_rows") - F.coalesce(F.col("n"), F.lit(0))).cast("long").alias("n_missing"),
