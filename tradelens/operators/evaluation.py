@@ -136,12 +136,15 @@ def classification_report(scored: DataFrame) -> DataFrame:
 
 
 def score_curve(scored: DataFrame) -> DataFrame:
-    """Per model and distinct test score (descending): p, n, running TP and FP, totals P and N."""
+    """Per model and distinct test score (descending): p, n, running TP and FP, totals pos_total and neg_total.
+
+    Column names are case-insensitive in Spark, so the totals are not called P and N.
+    """
     per_score = test_rows(scored).groupBy(MODEL, "score").agg(
         F.sum("label").cast("long").alias("p"),
         F.sum(1 - F.col("label")).cast("long").alias("n"),
     )
-    totals = per_score.groupBy(MODEL).agg(F.sum("p").alias("P"), F.sum("n").alias("N"))
+    totals = per_score.groupBy(MODEL).agg(F.sum("p").alias("pos_total"), F.sum("n").alias("neg_total"))
     ordered = per_score.withColumn("_neg", -F.col("score"))
     running = running_totals(
         ordered, ["_neg"], [MODEL], sums={"TP": F.col("p"), "FP": F.col("n")}
@@ -154,10 +157,13 @@ def roc_auc(scored: DataFrame) -> DataFrame:
     curve = score_curve(scored)
     term = F.col("n") * (F.col("TP") - F.col("p") / 2.0)
     return curve.groupBy(MODEL).agg(
-        F.first("P").alias("P"), F.first("N").alias("N"), F.sum(term).alias("_s")
+        F.first("pos_total").alias("_pos"), F.first("neg_total").alias("_neg"), F.sum(term).alias("_s")
     ).select(
         MODEL,
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_s") / (F.col("P").cast("double") * F.col("N"))).alias("roc_auc"),
+        F.when(
+            (F.col("_pos") > 0) & (F.col("_neg") > 0),
+            F.col("_s") / (F.col("_pos").cast("double") * F.col("_neg")),
+        ).alias("roc_auc"),
     )
 
 
@@ -165,8 +171,8 @@ def average_precision(scored: DataFrame) -> DataFrame:
     """Step-wise average precision per model (not the trapezoidal area); NULL without positives."""
     curve = score_curve(scored)
     term = F.col("p") * F.col("TP") / (F.col("TP") + F.col("FP"))
-    return curve.groupBy(MODEL).agg(F.first("P").alias("P"), F.sum(term).alias("_s")).select(
-        MODEL, F.when(F.col("P") > 0, F.col("_s") / F.col("P")).alias("average_precision")
+    return curve.groupBy(MODEL).agg(F.first("pos_total").alias("_pos"), F.sum(term).alias("_s")).select(
+        MODEL, F.when(F.col("_pos") > 0, F.col("_s") / F.col("_pos")).alias("average_precision")
     )
 
 
@@ -183,10 +189,10 @@ def approx_roc_auc(scored: DataFrame, resolution: int = 1 << 20) -> DataFrame:
     w = Window.partitionBy(MODEL).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = per_bucket.withColumn("TP", F.sum("p").over(w))
     agg = running.groupBy(MODEL).agg(
-        F.sum("p").alias("P"), F.sum("n").alias("N"), F.sum(F.col("n") * (F.col("TP") - F.col("p") / 2.0)).alias("_s")
+        F.sum("p").alias("_pos"), F.sum("n").alias("_neg"), F.sum(F.col("n") * (F.col("TP") - F.col("p") / 2.0)).alias("_s")
     )
-    return agg.filter((F.col("P") > 0) & (F.col("N") > 0)).select(
-        MODEL, (F.col("_s") / (F.col("P").cast("double") * F.col("N"))).alias("approx_roc_auc")
+    return agg.filter((F.col("_pos") > 0) & (F.col("_neg") > 0)).select(
+        MODEL, (F.col("_s") / (F.col("_pos").cast("double") * F.col("_neg"))).alias("approx_roc_auc")
     )
 
 
