@@ -18,7 +18,8 @@ from tradelens.columns import FEATURES, STAGE_SIGNALS_SCHEMA, TRADE_TABLE_COLUMN
 from tradelens.operators import binning, cleaning, episodes, evaluation, profiling, segments, validation
 from tradelens.operators.models import decision_tree_leaves, impurity_importance, permutation_importance, tree_rules
 from tradelens.operators.sampling import balanced_weights, model_rows, stratified_split
-from tradelens.plans import modelling, screening, trade_build
+from tradelens.plans import ingest, modelling, screening, trade_build
+from tradelens.sources import csv_lines
 from tradelens.session import work_path
 from tradelens.sources.tables import (
     read_pending_files,
@@ -116,6 +117,24 @@ def dataset_csv_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_build.read_trade_csv(spark, path, trades.schema)
 
 
+# ---- Raw CSV exports ------------------------------------------------------
+
+
+def csv_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of every good line of every raw CSV file, placed by header name."""
+    return csv_lines.csv_scan(read_pending_files(spark, data_dir))
+
+
+def csv_glob_union_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw CSV files stacked in path order, numbered with row_order."""
+    return csv_lines.csv_glob_union(read_pending_files(spark, data_dir))
+
+
+def ingest_pending_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse raw CSV files into typed stage events, quarantine bad lines, write both."""
+    return ingest.ingest_pending_csv(read_pending_files(spark, data_dir), _out(spark, data_dir, "csv_ingest"))
+
+
 # ---- Preparing the trade table --------------------------------------------
 
 

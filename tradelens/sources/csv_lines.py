@@ -103,63 +103,79 @@ def classify_lines(pending: DataFrame) -> ParsedLines:
     headers = cleaned.filter(F.col("line_no") == 1).select(
         "file_path", split_fields(F.col("_text")).alias("_header")
     )
-    data = cleaned.filter(F.col("line_no") > 1)
-    joined = data.join(headers, "file_path", "left").withColumn("_fields", split_fields(F.col("_text")))
-
-    # Step 1: each target column's text, or null, looked up once by header name.
-    texts = []
-    for i, field in enumerate(CSV_EVENT_SCHEMA.fields):
-        pos = F.array_position(F.col("_header"), field.name)
-        raw = F.when(pos > 0, F.element_at(F.col("_fields"), pos.cast("int")))
-        texts.append(F.when(~_null_token(raw), raw).alias(f"_t{i}"))
-    step1 = joined.select(
+    # Split before the join: filters on the parsed result are pushed down to
+    # just above the join, and must find the fields already computed there.
+    data = cleaned.filter(F.col("line_no") > 1).withColumn("_fields", split_fields(F.col("_text")))
+    joined = data.join(headers, "file_path", "left")
+
+    names = F.array(*[F.lit(f.name) for f in CSV_EVENT_SCHEMA.fields])
+    numeric = F.array(*[F.lit(not isinstance(f.dataType, T.StringType)) for f in CSV_EVENT_SCHEMA.fields])
+
+    # Each target column's text (null tokens as null), looked up by header name.
+    # One array expression keeps the plan small even when filters on the
+    # result are pushed below these projections.
+    def lookup(name: Column) -> Column:
+        pos = F.array_position(F.col("_header"), name).cast("int")
+        raw = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
+        return F.when(~_null_token(raw), raw)
+
+    with_vals = joined.withColumn("_vals", F.transform(names, lookup))
+    first_bad = F.array_position(
+        F.zip_with(
+            F.col("_vals"),
+            numeric,
+            lambda v, is_num: F.coalesce(is_num & v.isNotNull() & ~v.rlike(NUMBER_PATTERN), F.lit(False)),
+        ),
+        True,
+    ).cast("int")
+    n_fields = F.size("_fields")
+    n_header = F.size("_header")
+    blank = F.trim(F.col("_text")) == ""
+    reason = (
+        F.when(blank, F.lit(None).cast("string"))
+        .when(F.col("_header").isNull(), F.lit("no header line"))
+        .when(
+            n_fields != n_header,
+            F.concat(
+                F.lit("field count "), n_fields.cast("string"),
+                F.lit(" differs from header's "), n_header.cast("string"),
+            ),
+        )
+        .when(first_bad > 0, F.concat(F.lit("not a number: "), F.element_at(names, first_bad)))
+    )
+    classified = with_vals.select(
         "file_path",
         "line_no",
         "_text",
-        F.col("_header").isNull().alias("_no_header"),
-        F.size("_fields").alias("_nf"),
-        F.size("_header").alias("_nh"),
-        *texts,
+        "_vals",
+        F.when(blank, "blank").when(reason.isNotNull(), "bad").otherwise("good").alias("status"),
+        reason.alias("reason"),
     )
 
-    # Step 2: type the texts; numbers must match the pattern before they are cast.
+    # Type the checked texts by position in the target column list.
     typed: list[Column] = []
-    problems: list[Column] = []
     for i, field in enumerate(CSV_EVENT_SCHEMA.fields):
-        text = F.col(f"_t{i}")
+        text = F.get(F.col("_vals"), i)
         if isinstance(field.dataType, T.StringType):
-            typed.append(text.alias(field.name))
-            continue
-        numeric_ok = text.isNull() | text.rlike(NUMBER_PATTERN)
-        problems.append(F.when(~numeric_ok, F.lit(f"not a number: {field.name}")))
-        if isinstance(field.dataType, T.LongType):
+            value = text
+        elif isinstance(field.dataType, T.LongType):
             value = F.coalesce(text.try_cast("long"), text.try_cast("double").try_cast("long"))
         else:
             value = text.try_cast("double")
-        typed.append(F.when(numeric_ok, value).alias(field.name))
-
-    blank = F.trim(F.col("_text")) == ""
-    reason = (
-        F.when(blank, F.lit(None).cast("string"))
-        .when(F.col("_no_header"), F.lit("no header line"))
-        .when(
-            F.col("_nf") != F.col("_nh"),
-            F.concat(
-                F.lit("field count "), F.col("_nf").cast("string"),
-                F.lit(" differs from header's "), F.col("_nh").cast("string"),
-            ),
-        )
-        .otherwise(F.coalesce(*problems))
-    )
-    step2 = step1.select("file_path", "line_no", "_text", blank.alias("_blank"), reason.alias("reason"), *typed)
-    lines = step2.select(
+        typed.append(value.alias(field.name))
+    lines = classified.select(
         "file_path",
         "line_no",
         F.col("_text").alias("line"),
-        F.when(F.col("_blank"), "blank").when(F.col("reason").isNotNull(), "bad").otherwise("good").alias("status"),
+        "status",
         "reason",
-        *EVENT_COLUMNS,
+        *typed,
     )
+    return split_classified(lines)
+
+
+def split_classified(lines: DataFrame) -> ParsedLines:
+    """Good and bad views over a classified line table (from ``classify_lines`` or read back)."""
     good = lines.filter(F.col("status") == "good").select("file_path", "line_no", *EVENT_COLUMNS)
     bad = lines.filter(F.col("status") == "bad").select("file_path", "line_no", "reason", "line")
     return ParsedLines(good=good, bad=bad, lines=lines)
