@@ -18,7 +18,7 @@ from tradelens.columns import FEATURES, STAGE_SIGNALS_SCHEMA, TRADE_TABLE_COLUMN
 from tradelens.operators import binning, cleaning, episodes, evaluation, profiling, segments, validation
 from tradelens.operators.models import decision_tree_leaves, impurity_importance, permutation_importance, tree_rules
 from tradelens.operators.sampling import balanced_weights, model_rows, stratified_split
-from tradelens.plans import ingest, modelling, screening, trade_build
+from tradelens.plans import ingest, modelling, overview, screening, trade_build
 from tradelens.sources import csv_lines
 from tradelens.session import work_path
 from tradelens.sources.tables import (
@@ -324,6 +324,16 @@ def tree_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_rules(model, prepared.rows, prepared.features)
 
 
+def tree_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The end-to-end report of the weighted depth-3 tree."""
+    return overview.model_overview(read_trade_history(spark, data_dir), "tree", _key(data_dir))
+
+
+def forest_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The end-to-end report of the 300-tree forest."""
+    return overview.model_overview(read_trade_history(spark, data_dir), "forest", _key(data_dir))
+
+
 # ---- Score-log evaluation -------------------------------------------------
 
 
