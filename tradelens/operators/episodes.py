@@ -195,8 +195,24 @@ def labelled_episodes(
     Columns: ``row_order``, the event columns filled by priority in their
     order (keys included), then ``Buy_Price``, ``Profit_Pct`` and ``Target_Profit``.
     """
-    c = complete(collapse_episodes(events, order_col, keys))
+    c = collapse_episodes(events, order_col, keys)
     others = [x for x in events.columns if x != order_col]
+    return label_collapsed(c, others, fill_order, threshold)
+
+
+def label_collapsed(
+    collapsed: DataFrame,
+    columns: Sequence[str],
+    fill_order: Sequence[str] = FILL_ORDER,
+    threshold: float = WIN_THRESHOLD,
+) -> DataFrame:
+    """Trade rows of the complete episodes of a collapsed table (see ``collapse_episodes``).
+
+    ``columns`` are the event columns to fill, in output order. Used both on
+    a fresh collapse and on an episode table kept up to date by a stream.
+    """
+    c = complete(collapsed)
+    others = list(columns)
     profit = profit_pct(buy_price(), sell_price())
     return c.select(
         F.col("row_order"),

@@ -20,7 +20,8 @@ from tradelens.operators.models import decision_tree_leaves, impurity_importance
 from tradelens.operators.sampling import balanced_weights, model_rows, stratified_split
 from tradelens.plans import ingest, modelling, overview, screening, trade_build
 from tradelens.sources import csv_lines
-from tradelens.session import work_path
+from tradelens.session import fresh_work_path, work_path
+from tradelens.streaming import trade_stream
 from tradelens.sources.tables import (
     read_pending_files,
     read_signal_scores,
@@ -48,6 +49,12 @@ def build_trade_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_build.build_trade_table(spark, events, _out(spark, data_dir, "trade_table"))
 
 
+def stream_trade_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the trade table from the stage events read as a stream, in a fresh folder."""
+    out = fresh_work_path(spark, "jobs", _key(data_dir), "trade_stream")
+    return trade_stream.stream_trade_build(spark, data_dir, "stage_signals.parquet", out)
+
+
 def stage_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage events of the four named stages."""
     return episodes.stage_filter(read_stage_signals(spark, data_dir)).select("event_id", "Stage")
