@@ -45,10 +45,13 @@ def predict_class(scores: DataFrame) -> DataFrame:
 
 def scored_trades(scores: DataFrame, trades: DataFrame, target: str = TARGET) -> DataFrame:
     """Latest scores joined to their trades' labels; rows without a trade or label are dropped."""
+    return label_scores(latest_scores(scores), trades, target)
+
+
+def label_scores(latest: DataFrame, trades: DataFrame, target: str = TARGET) -> DataFrame:
+    """Latest scores (from ``latest_scores``) joined to their trades' labels, with the predicted class."""
     labels = trades.filter(F.col(target).isNotNull()).select("trade_id", F.col(target).cast("int").alias("label"))
-    return latest_scores(scores).join(labels, "trade_id", "inner").withColumn(
-        "pred", predicted_class(F.col("score"))
-    )
+    return latest.join(labels, "trade_id", "inner").withColumn("pred", predicted_class(F.col("score")))
 
 
 def test_rows(scored: DataFrame) -> DataFrame:

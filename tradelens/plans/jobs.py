@@ -21,7 +21,7 @@ from tradelens.operators.sampling import balanced_weights, model_rows, stratifie
 from tradelens.plans import ingest, modelling, overview, screening, trade_build
 from tradelens.sources import csv_lines
 from tradelens.session import fresh_work_path, work_path
-from tradelens.streaming import trade_stream
+from tradelens.streaming import score_stream, trade_stream
 from tradelens.sources.tables import (
     read_pending_files,
     read_signal_scores,
@@ -392,6 +392,13 @@ def score_log_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def stream_score_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-model test metrics from the score log read as a stream, in a fresh folder."""
+    out = fresh_work_path(spark, "jobs", _key(data_dir), "score_stream")
+    trades = read_trade_history(spark, data_dir)
+    return score_stream.stream_score_evaluation(spark, data_dir, "signal_scores.parquet", trades, out)
+
+
 def top_scored_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.top_scored(_scored(spark, data_dir))
 

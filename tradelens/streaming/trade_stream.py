@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tradelens.columns import EPISODE_KEYS, STAGE_SIGNALS_SCHEMA, TRADE_TABLE_COLUMNS
 from tradelens.functions.nulls import nan_to_null
+from tradelens.streaming.batch_log import latest_per_key, store_batch
 from tradelens.operators.episodes import collapse_episodes, drop_listed, first_per_key, label_collapsed
 
 
@@ -38,21 +39,6 @@ def read_event_stream(spark: SparkSession, folder: str, file_pattern: str = "*",
     )
 
 
-def store_batch(log_path: str):
-    """A ``foreachBatch`` function writing one micro-batch's rows as its own log partition."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(log_path)
-        )
-
-    return write
-
-
 def run_episode_stream(events: DataFrame, log_path: str, checkpoint_path: str, keys: Sequence[str] = EPISODE_KEYS) -> None:
     """Consume everything available now into the episode log, then stop."""
     collapsed = collapse_episodes(events, "event_id", keys)
@@ -66,13 +52,6 @@ def run_episode_stream(events: DataFrame, log_path: str, checkpoint_path: str, k
     query.awaitTermination()
 
 
-def latest_per_key(log: DataFrame, keys: Sequence[str], version_col: str = "batch_id") -> DataFrame:
-    """Each key's row from its latest version (a map-side combined ``max_by``)."""
-    cols = [c for c in log.columns if c != version_col]
-    picked = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(version_col)).alias("_row"))
-    return picked.select(*[F.col("_row")[c].alias(c) for c in cols])
-
-
 def trades_from_episode_log(spark: SparkSession, log_path: str, keys: Sequence[str] = EPISODE_KEYS) -> DataFrame:
     """The trade table from the episode log, every trade-table column kept."""
     episodes = latest_per_key(spark.read.parquet(log_path), keys)
