@@ -21,7 +21,7 @@ from tradelens.operators.sampling import balanced_weights, model_rows, stratifie
 from tradelens.plans import ingest, modelling, overview, screening, trade_build
 from tradelens.sources import csv_lines
 from tradelens.session import fresh_work_path, work_path
-from tradelens.streaming import score_stream, trade_stream
+from tradelens.streaming import csv_stream, score_stream, trade_stream
 from tradelens.sources.tables import (
     read_pending_files,
     read_signal_scores,
@@ -142,6 +142,12 @@ def ingest_pending_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_pending_csv(read_pending_files(spark, data_dir), _out(spark, data_dir, "csv_ingest"))
 
 
+def stream_csv_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw CSV lines read as a stream into typed stage events, in a fresh folder."""
+    out = fresh_work_path(spark, "jobs", _key(data_dir), "csv_stream")
+    return csv_stream.stream_csv_ingest(spark, data_dir, "pending_files.parquet", out)
+
+
 # ---- Preparing the trade table --------------------------------------------
 
 

@@ -91,21 +91,40 @@ def _null_token(value: Column) -> Column:
     return value.isNull() | value.isin(*NULL_TOKENS)
 
 
+def clean_lines(pending: DataFrame) -> DataFrame:
+    """``file_path``, ``line_no``, ``line_id`` and the cleaned text ``_text`` of every line."""
+    return pending.select(
+        "file_path", "line_no", "line_id", _clean_line(F.col("line"), F.col("line_no")).alias("_text")
+    )
+
+
+def header_rows(cleaned: DataFrame) -> DataFrame:
+    """Each file's header fields, from its line 1."""
+    return cleaned.filter(F.col("line_no") == 1).select("file_path", split_fields(F.col("_text")).alias("_header"))
+
+
+def data_rows(cleaned: DataFrame) -> DataFrame:
+    """Data lines (after line 1) with their split fields."""
+    # Split before the header join: filters on the parsed result are pushed
+    # down to just above the join, and must find the fields already computed.
+    return cleaned.filter(F.col("line_no") > 1).withColumn("_fields", split_fields(F.col("_text")))
+
+
 def classify_lines(pending: DataFrame) -> ParsedLines:
     """Parse ``pending_files`` lines into typed rows and quarantined bad lines.
 
     ``lines`` has one row per data line (line_no > 1) with ``status`` one of
     ``good``, ``bad`` or ``blank`` and ``reason`` for bad ones.
     """
-    cleaned = pending.select(
-        "file_path", "line_no", _clean_line(F.col("line"), F.col("line_no")).alias("_text")
-    )
-    headers = cleaned.filter(F.col("line_no") == 1).select(
-        "file_path", split_fields(F.col("_text")).alias("_header")
-    )
-    # Split before the join: filters on the parsed result are pushed down to
-    # just above the join, and must find the fields already computed there.
-    data = cleaned.filter(F.col("line_no") > 1).withColumn("_fields", split_fields(F.col("_text")))
+    cleaned = clean_lines(pending)
+    return classify_data(data_rows(cleaned), header_rows(cleaned))
+
+
+def classify_data(data: DataFrame, headers: DataFrame) -> ParsedLines:
+    """Classify data lines (from ``data_rows``) against file headers (from ``header_rows``).
+
+    A line whose file has no header row is bad.
+    """
     joined = data.join(headers, "file_path", "left")
 
     names = F.array(*[F.lit(f.name) for f in CSV_EVENT_SCHEMA.fields])
