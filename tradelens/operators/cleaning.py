@@ -12,6 +12,14 @@ from tradelens.columns import FEATURES, TARGET, UNIVARIATE_EXCLUDE
 from tradelens.functions.nulls import is_missing, zero_filled
 
 
+# Reference SQL (DuckDB, tables as views under their names): labelled trades.
+DROP_NULL_TARGET_SQL = """
+SELECT trade_id, Target_Profit
+FROM trade_history
+WHERE Target_Profit IS NOT NULL
+"""
+
+
 class MissingColumnsError(ValueError):
     """Raised when a table lacks columns an operator needs."""
 

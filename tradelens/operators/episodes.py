@@ -32,6 +32,14 @@ from tradelens.columns import (
     WIN_THRESHOLD,
 )
 
+
+# Reference SQL (DuckDB, tables as views under their names): the rows of the four named stages.
+STAGE_FILTER_SQL = """
+SELECT event_id, Stage
+FROM stage_signals
+WHERE Stage IN ('1st_RSI', '2nd_BB', '3rd_VALLEY', '4th_EXIT')
+"""
+
 # Fill priority of the stages: the valley first, then RSI, Bollinger and exit.
 FILL_ORDER = (VALLEY_STAGE, RSI_STAGE, BB_STAGE, EXIT_STAGE)
 

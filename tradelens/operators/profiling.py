@@ -18,6 +18,34 @@ from tradelens.functions.joins import attach_one_row
 from tradelens.functions.nulls import finite_or_null, is_missing
 from tradelens.functions.quantiles import interpolated_quantiles
 
+
+# Reference SQL (DuckDB, tables as views under their names) for the table-level checks.
+TABLE_SHAPE_SQL = """
+SELECT
+    count(*)::BIGINT AS n_rows,
+    (SELECT count(*) - 1 FROM information_schema.columns WHERE table_name = 'trade_history')::INTEGER AS n_columns
+FROM trade_history
+"""
+
+DUPLICATE_COUNT_SQL = """
+SELECT (
+    (SELECT count(*) FROM trade_history)
+    - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (trade_id) FROM trade_history))
+)::BIGINT AS n_duplicates
+"""
+
+MISSINGNESS_WIN_RATE_SQL = """
+WITH sides AS (SELECT * FROM (VALUES (true), (false)) AS s(bb_width_missing))
+SELECT
+    s.bb_width_missing,
+    count(t.trade_id)::BIGINT AS n_rows,
+    avg(t.Target_Profit)::DOUBLE AS win_rate
+FROM sides s
+LEFT JOIN trade_history t
+    ON (t.BB_Width IS NULL OR isnan(t.BB_Width)) = s.bb_width_missing
+GROUP BY s.bb_width_missing
+"""
+
 DESCRIBE_PROBS = (0.25, 0.5, 0.75)
 
 

@@ -1,3 +1,13 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns, for tests."""
+"""Reference SQL (DuckDB dialect) per query name, gathered from beside each query's code."""
 
-ORACLE_SQL: dict[str, str] = {}
+from tradelens.operators.cleaning import DROP_NULL_TARGET_SQL
+from tradelens.operators.episodes import STAGE_FILTER_SQL
+from tradelens.operators.profiling import DUPLICATE_COUNT_SQL, MISSINGNESS_WIN_RATE_SQL, TABLE_SHAPE_SQL
+
+ORACLE_SQL: dict[str, str] = {
+    "stage_filter": STAGE_FILTER_SQL,
+    "drop_null_target": DROP_NULL_TARGET_SQL,
+    "table_shape": TABLE_SHAPE_SQL,
+    "duplicate_count": DUPLICATE_COUNT_SQL,
+    "missingness_win_rate": MISSINGNESS_WIN_RATE_SQL,
+}
