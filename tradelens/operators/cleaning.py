@@ -19,6 +19,19 @@ FROM trade_history
 WHERE Target_Profit IS NOT NULL
 """
 
+# Reference SQL: each trade's side of the BB_Width missingness split (NaN counts as missing).
+NULL_SPLIT_SQL = """
+SELECT trade_id, CASE WHEN BB_Width IS NULL OR isnan(BB_Width) THEN 'missing' ELSE 'present' END AS side
+FROM trade_history
+"""
+
+# Reference SQL: the lowest trade_id per (Ticker, Detect_Date), null keys grouped together.
+DEDUP_FIRST_SQL = """
+SELECT min(trade_id) AS trade_id, Ticker, Detect_Date
+FROM trade_history
+GROUP BY Ticker, Detect_Date
+"""
+
 
 class MissingColumnsError(ValueError):
     """Raised when a table lacks columns an operator needs."""

@@ -40,6 +40,27 @@ FROM stage_signals
 WHERE Stage IN ('1st_RSI', '2nd_BB', '3rd_VALLEY', '4th_EXIT')
 """
 
+# Reference SQL: each episode's keys, first event and size (rows with a null key belong to none).
+GROUP_EPISODES_SQL = """
+SELECT Ticker, Filter_Group_Id, min(event_id) AS first_event_id, count(*)::BIGINT AS n_rows
+FROM stage_signals
+WHERE Ticker IS NOT NULL AND Filter_Group_Id IS NOT NULL
+GROUP BY Ticker, Filter_Group_Id
+"""
+
+# Reference SQL: episodes with both a valley and an exit row, and the first of each.
+COMPLETE_EPISODES_SQL = """
+SELECT
+    Ticker,
+    Filter_Group_Id,
+    min(event_id) FILTER (WHERE Stage = '3rd_VALLEY') AS valley_event_id,
+    min(event_id) FILTER (WHERE Stage = '4th_EXIT') AS exit_event_id
+FROM stage_signals
+WHERE Ticker IS NOT NULL AND Filter_Group_Id IS NOT NULL
+GROUP BY Ticker, Filter_Group_Id
+HAVING valley_event_id IS NOT NULL AND exit_event_id IS NOT NULL
+"""
+
 # Fill priority of the stages: the valley first, then RSI, Bollinger and exit.
 FILL_ORDER = (VALLEY_STAGE, RSI_STAGE, BB_STAGE, EXIT_STAGE)
 

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) per query name, gathered from beside each query's code."""
 
-from tradelens.operators.cleaning import DROP_NULL_TARGET_SQL
-from tradelens.operators.episodes import STAGE_FILTER_SQL
+from tradelens.operators.cleaning import DEDUP_FIRST_SQL, DROP_NULL_TARGET_SQL, NULL_SPLIT_SQL
+from tradelens.operators.episodes import COMPLETE_EPISODES_SQL, GROUP_EPISODES_SQL, STAGE_FILTER_SQL
 from tradelens.operators.profiling import DUPLICATE_COUNT_SQL, MISSINGNESS_WIN_RATE_SQL, TABLE_SHAPE_SQL
 
 ORACLE_SQL: dict[str, str] = {
@@ -10,4 +10,8 @@ ORACLE_SQL: dict[str, str] = {
     "table_shape": TABLE_SHAPE_SQL,
     "duplicate_count": DUPLICATE_COUNT_SQL,
     "missingness_win_rate": MISSINGNESS_WIN_RATE_SQL,
+    "null_split": NULL_SPLIT_SQL,
+    "dedup_first": DEDUP_FIRST_SQL,
+    "group_episodes": GROUP_EPISODES_SQL,
+    "complete_episodes": COMPLETE_EPISODES_SQL,
 }
