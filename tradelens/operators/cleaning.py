@@ -25,6 +25,20 @@ SELECT trade_id, CASE WHEN BB_Width IS NULL OR isnan(BB_Width) THEN 'missing' EL
 FROM trade_history
 """
 
+# Reference SQL: trade id and the model features, each NULL or NaN replaced by zero.
+FILL_ZERO_SQL = (
+    "SELECT trade_id, "
+    + ", ".join(f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END AS {c}" for c in FEATURES)
+    + " FROM trade_history"
+)
+
+# Reference SQL: trade id, the model features (NaN as NULL) and the label.
+SELECT_FEATURES_SQL = (
+    "SELECT trade_id, "
+    + ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in FEATURES)
+    + ", Target_Profit FROM trade_history"
+)
+
 # Reference SQL: the lowest trade_id per (Ticker, Detect_Date), null keys grouped together.
 DEDUP_FIRST_SQL = """
 SELECT min(trade_id) AS trade_id, Ticker, Detect_Date

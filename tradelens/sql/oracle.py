@@ -1,6 +1,12 @@
 """Reference SQL (DuckDB dialect) per query name, gathered from beside each query's code."""
 
-from tradelens.operators.cleaning import DEDUP_FIRST_SQL, DROP_NULL_TARGET_SQL, NULL_SPLIT_SQL
+from tradelens.operators.cleaning import (
+    DEDUP_FIRST_SQL,
+    DROP_NULL_TARGET_SQL,
+    FILL_ZERO_SQL,
+    NULL_SPLIT_SQL,
+    SELECT_FEATURES_SQL,
+)
 from tradelens.operators.episodes import COMPLETE_EPISODES_SQL, GROUP_EPISODES_SQL, STAGE_FILTER_SQL
 from tradelens.operators.profiling import DUPLICATE_COUNT_SQL, MISSINGNESS_WIN_RATE_SQL, TABLE_SHAPE_SQL
 
@@ -14,4 +20,6 @@ ORACLE_SQL: dict[str, str] = {
     "dedup_first": DEDUP_FIRST_SQL,
     "group_episodes": GROUP_EPISODES_SQL,
     "complete_episodes": COMPLETE_EPISODES_SQL,
+    "fill_zero": FILL_ZERO_SQL,
+    "select_features": SELECT_FEATURES_SQL,
 }
