@@ -48,6 +48,58 @@ WHERE Ticker IS NOT NULL AND Filter_Group_Id IS NOT NULL
 GROUP BY Ticker, Filter_Group_Id
 """
 
+# Reference SQL: each episode's first row id per named stage.
+FIRST_ROW_PER_STAGE_SQL = """
+SELECT Ticker, Filter_Group_Id, Stage, min(event_id) AS event_id
+FROM stage_signals
+WHERE Ticker IS NOT NULL AND Filter_Group_Id IS NOT NULL
+  AND Stage IN ('1st_RSI', '2nd_BB', '3rd_VALLEY', '4th_EXIT')
+GROUP BY Ticker, Filter_Group_Id, Stage
+"""
+
+# Reference SQL: buy and sell prices of each complete episode's first valley and
+# exit rows, and the percentage return (infinite from a zero buy price).
+TRADE_RETURN_SQL = """
+WITH ep AS (
+    SELECT
+        Ticker,
+        Filter_Group_Id,
+        min(event_id) FILTER (WHERE Stage = '3rd_VALLEY') AS valley_id,
+        min(event_id) FILTER (WHERE Stage = '4th_EXIT') AS exit_id
+    FROM stage_signals
+    WHERE Ticker IS NOT NULL AND Filter_Group_Id IS NOT NULL
+    GROUP BY Ticker, Filter_Group_Id
+    HAVING valley_id IS NOT NULL AND exit_id IS NOT NULL
+),
+px AS (
+    SELECT event_id, CASE WHEN isnan(Detect_Price) THEN NULL ELSE Detect_Price END AS p
+    FROM stage_signals
+)
+SELECT
+    ep.Ticker,
+    ep.Filter_Group_Id,
+    b.p AS Buy_Price,
+    s.p AS Sell_Price,
+    CASE
+        WHEN b.p IS NULL OR s.p IS NULL THEN NULL
+        WHEN b.p = 0 AND s.p > 0 THEN 'Infinity'::DOUBLE
+        WHEN b.p = 0 AND s.p < 0 THEN '-Infinity'::DOUBLE
+        WHEN b.p = 0 THEN NULL
+        ELSE (s.p - b.p) / b.p * 100
+    END AS Profit_Pct
+FROM ep
+JOIN px b ON b.event_id = ep.valley_id
+JOIN px s ON s.event_id = ep.exit_id
+"""
+
+# Reference SQL: each complete episode's return and its win label (a null return is a loss).
+WIN_LABEL_SQL = (
+    "SELECT Ticker, Filter_Group_Id, Profit_Pct, "
+    "CASE WHEN Profit_Pct >= 5 THEN 1 ELSE 0 END::INTEGER AS Target_Profit FROM ("
+    + TRADE_RETURN_SQL
+    + ")"
+)
+
 # Reference SQL: episodes with both a valley and an exit row, and the first of each.
 COMPLETE_EPISODES_SQL = """
 SELECT

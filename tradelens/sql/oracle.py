@@ -7,7 +7,14 @@ from tradelens.operators.cleaning import (
     NULL_SPLIT_SQL,
     SELECT_FEATURES_SQL,
 )
-from tradelens.operators.episodes import COMPLETE_EPISODES_SQL, GROUP_EPISODES_SQL, STAGE_FILTER_SQL
+from tradelens.operators.episodes import (
+    COMPLETE_EPISODES_SQL,
+    FIRST_ROW_PER_STAGE_SQL,
+    GROUP_EPISODES_SQL,
+    STAGE_FILTER_SQL,
+    TRADE_RETURN_SQL,
+    WIN_LABEL_SQL,
+)
 from tradelens.operators.profiling import DUPLICATE_COUNT_SQL, MISSINGNESS_WIN_RATE_SQL, TABLE_SHAPE_SQL
 
 ORACLE_SQL: dict[str, str] = {
@@ -22,4 +29,7 @@ ORACLE_SQL: dict[str, str] = {
     "complete_episodes": COMPLETE_EPISODES_SQL,
     "fill_zero": FILL_ZERO_SQL,
     "select_features": SELECT_FEATURES_SQL,
+    "first_row_per_stage": FIRST_ROW_PER_STAGE_SQL,
+    "trade_return": TRADE_RETURN_SQL,
+    "win_label": WIN_LABEL_SQL,
 }
