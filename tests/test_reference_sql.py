@@ -1,5 +1,6 @@
 """Queries with reference SQL give the same rows in Spark as the SQL gives in DuckDB."""
 
+import datetime as dt
 import math
 import os
 
@@ -24,6 +25,8 @@ JOBS = {
     "first_row_per_stage": jobs.first_row_per_stage_job,
     "trade_return": jobs.trade_return_job,
     "win_label": jobs.win_label_job,
+    "drop_listed_columns": jobs.drop_listed_columns_job,
+    "preview_rows": jobs.preview_rows_job,
 }
 
 
@@ -34,6 +37,8 @@ def normalise(rows):
         for v in row:
             if isinstance(v, float):
                 vals.append(None if math.isnan(v) else round(v, 9))
+            elif isinstance(v, dt.datetime) and v.tzinfo is not None:
+                vals.append(v.astimezone(dt.timezone.utc).replace(tzinfo=None))
             else:
                 vals.append(v)
         out.append(tuple(vals))

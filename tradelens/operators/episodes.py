@@ -48,6 +48,13 @@ WHERE Ticker IS NOT NULL AND Filter_Group_Id IS NOT NULL
 GROUP BY Ticker, Filter_Group_Id
 """
 
+# Reference SQL: stage events without the bookkeeping and exit columns
+# (Group_Id, also on the drop list, is not a column of this table).
+DROP_LISTED_COLUMNS_SQL = """
+SELECT * EXCLUDE (Exit_Dist_Pct, Upper_Shadow_Pct, Filter_Group_Id, Filter_Target_Index)
+FROM stage_signals
+"""
+
 # Reference SQL: each episode's first row id per named stage.
 FIRST_ROW_PER_STAGE_SQL = """
 SELECT Ticker, Filter_Group_Id, Stage, min(event_id) AS event_id

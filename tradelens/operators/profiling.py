@@ -34,6 +34,10 @@ SELECT (
 )::BIGINT AS n_duplicates
 """
 
+PREVIEW_ROWS_SQL = """
+SELECT * FROM trade_history ORDER BY trade_id LIMIT 5
+"""
+
 MISSINGNESS_WIN_RATE_SQL = """
 WITH sides AS (SELECT * FROM (VALUES (true), (false)) AS s(bb_width_missing))
 SELECT

@@ -9,13 +9,19 @@ from tradelens.operators.cleaning import (
 )
 from tradelens.operators.episodes import (
     COMPLETE_EPISODES_SQL,
+    DROP_LISTED_COLUMNS_SQL,
     FIRST_ROW_PER_STAGE_SQL,
     GROUP_EPISODES_SQL,
     STAGE_FILTER_SQL,
     TRADE_RETURN_SQL,
     WIN_LABEL_SQL,
 )
-from tradelens.operators.profiling import DUPLICATE_COUNT_SQL, MISSINGNESS_WIN_RATE_SQL, TABLE_SHAPE_SQL
+from tradelens.operators.profiling import (
+    DUPLICATE_COUNT_SQL,
+    MISSINGNESS_WIN_RATE_SQL,
+    PREVIEW_ROWS_SQL,
+    TABLE_SHAPE_SQL,
+)
 
 ORACLE_SQL: dict[str, str] = {
     "stage_filter": STAGE_FILTER_SQL,
@@ -32,4 +38,6 @@ ORACLE_SQL: dict[str, str] = {
     "first_row_per_stage": FIRST_ROW_PER_STAGE_SQL,
     "trade_return": TRADE_RETURN_SQL,
     "win_label": WIN_LABEL_SQL,
+    "drop_listed_columns": DROP_LISTED_COLUMNS_SQL,
+    "preview_rows": PREVIEW_ROWS_SQL,
 }
