@@ -337,33 +337,29 @@ def feature_associations(df: DataFrame, features: Sequence[str] = FEATURES, targ
 def approx_column_profile(
     df: DataFrame, features: Sequence[str] = FEATURES, rsd: float = 0.01, accuracy: int = 10_000
 ) -> DataFrame:
-    """Fast profile per feature: exact count, sketched distinct count and median."""
-    cols = [finite_or_null(F.col(c).cast("double")).alias(c) for c in features]
-    clean = df.select(*cols)
-    wide = clean.agg(
-        *[
-            agg
-            for i, c in enumerate(features)
-            for agg in (
-                F.count(c).alias(f"_n{i}"),
-                F.approx_count_distinct(c, rsd).alias(f"_d{i}"),
-                F.percentile_approx(c, 0.5, accuracy).alias(f"_m{i}"),
-            )
-        ]
+    """Fast profile per feature: exact count, sketched distinct count and median.
+
+    Values are unpivoted to (feature, x) and sketched per feature, so the
+    aggregation buffer holds one distinct-count sketch per feature group
+    rather than one wide row with a sketch per column.
+    """
+    long = long_values(df, features)
+    sketched = long.groupBy("feature").agg(
+        F.count(F.lit(1)).cast("long").alias("n"),
+        F.approx_count_distinct("x", rsd).cast("double").alias("approx_distinct"),
+        F.percentile_approx("x", 0.5, accuracy).cast("double").alias("approx_median"),
     )
-    return wide.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("feature"),
-                        F.col(f"_n{i}").cast("long").alias("n"),
-                        F.when(F.col(f"_n{i}") > 0, F.col(f"_d{i}").cast("double")).alias("approx_distinct"),
-                        F.when(F.col(f"_n{i}") > 0, F.col(f"_m{i}").cast("double")).alias("approx_median"),
-                    )
-                    for i, c in enumerate(features)
-                ]
-            )
+    names = df.sparkSession.createDataFrame(
+        [(c, i) for i, c in enumerate(features)], "feature string, _pos int"
+    )
+    return (
+        names.join(sketched, "feature", "left")
+        .orderBy("_pos")
+        .select(
+            "feature",
+            F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+            "approx_distinct",
+            "approx_median",
         )
     )
 
