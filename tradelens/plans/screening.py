@@ -32,15 +32,21 @@ def export_univariate(summary: DataFrame, output_dir: str) -> list[str]:
     Only the features present in ``summary`` are replaced. Returns the
     written folders, one per feature.
     """
-    features = [r["feature"] for r in summary.select("feature").distinct().collect()]
-    (
-        summary.repartition("feature")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
-        .partitionBy("feature")
-        .csv(output_dir)
-    )
+    # The summary is small (features x bins rows); keep it for the two uses
+    # below so it is computed once.
+    summary = summary.persist()
+    try:
+        features = [r["feature"] for r in summary.select("feature").distinct().collect()]
+        (
+            summary.repartition("feature")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("header", True)
+            .partitionBy("feature")
+            .csv(output_dir)
+        )
+    finally:
+        summary.unpersist()
     return [f"{output_dir.rstrip('/')}/feature={f}" for f in sorted(features)]
 
 
