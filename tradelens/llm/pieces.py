@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -27,14 +28,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
+from tradelens.llm.recent import RecentWords
+
 _SPACE = "▁"
 _PER_PIECE = 1 << 32
 
 
 class PieceCodec:
-    """The pieces of one model, with a bounded memory of words already encoded."""
+    """The pieces of one model, and a bounded memory of words already encoded."""
 
-    def __init__(self, model: bytes, most_words: int = 300_000):
+    def __init__(self, model: bytes):
         vocabulary = SentencePieceProcessor(model_proto=model)
         size = vocabulary.get_piece_size()
         scores = [vocabulary.get_score(i) for i in range(size)]
@@ -56,47 +59,36 @@ class PieceCodec:
                 self.automaton.add_word(text, (len(text), i, _PER_PIECE - scores[i] if ranked else -scores[i]))
         self.automaton.make_automaton()
         self.byte_cost = 2 * _PER_PIECE if ranked else 10 - min(scores)
-        self.most_words = most_words
-        self.words: dict[str, bytes] = {}
+        self.words = RecentWords(self._word)
 
     def best_path(self, text: str) -> list[int]:
         """Ids of the best pieces for a text, taken as it is."""
-        best = [0.0] + [math.inf] * len(text)
-        back: list[tuple[int, int]] = [(0, 0)] * (len(text) + 1)
-        done = 0
-
-        def spell_until(end: int) -> None:
-            for at in range(done, end):
-                if best[at + 1] == math.inf:
-                    best[at + 1] = best[at] + self.byte_cost * len(text[at].encode("utf-8", "surrogatepass"))
-                    back[at + 1] = (at, -1)
-
-        for last, (length, piece, cost) in self.automaton.iter(text):
-            if last > done:
-                spell_until(last)
-                done = last
-            start = last + 1 - length
-            if best[start] + cost < best[last + 1]:
-                best[last + 1] = best[start] + cost
-                back[last + 1] = (start, piece)
-        spell_until(len(text))
+        n, spell = len(text), self.byte_cost
+        best = [0.0] + [math.inf] * n
+        piece, size = [-1] * (n + 1), [1] * (n + 1)
+        at = 0
+        for last, (length, i, cost) in self.automaton.iter(text):
+            while at < last:
+                at += 1
+                if best[at] == math.inf:
+                    best[at] = best[at - 1] + spell
+            total = best[last + 1 - length] + cost
+            if total < best[last + 1]:
+                best[last + 1], piece[last + 1], size[last + 1] = total, i, length
 
         ids: list[int] = []
-        at = len(text)
+        at = n
         while at:
-            start, piece = back[at]
-            if piece >= 0:
-                ids.append(piece)
+            if piece[at] >= 0:
+                ids.append(piece[at])
             else:
-                ids += [self.of_byte.get(b, self.unknown) for b in reversed(text[start].encode("utf-8", "surrogatepass"))]
-            at = start
-        return ids[::-1]
+                ids += [self.of_byte.get(b, self.unknown) for b in reversed(text[at - 1].encode("utf-8", "surrogatepass"))]
+            at -= size[at]
+        ids.reverse()
+        return ids
 
     def _word(self, word: str) -> bytes:
-        if len(self.words) >= self.most_words:
-            self.words.clear()
-        ids = self.words[word] = np.array(self.best_path(" " + word), "<i4").tobytes()
-        return ids
+        return array("i", self.best_path(" " + word)).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text. No piece spans the end of a word, so words are encoded one by one, once each."""
@@ -106,7 +98,7 @@ class PieceCodec:
             return np.array(self.best_path(" " + text), "<i4")
         words = [w[1:] for w in re.findall(" +[^ ]*", " " + text)] if "  " in text or text[0] == " " else text.split(" ")
         known = self.words
-        return np.frombuffer(b"".join([known.get(w) or self._word(w) for w in words]), "<i4")
+        return np.frombuffer(b"".join([known[w] for w in words]), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids; it starts after the space that encoding puts first."""

@@ -27,12 +27,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tradelens.llm.recent import RecentWords
+
 NULL_KEY = -(1 << 63)
 SHARD_SCHEMA = "shard int, path string, width int, n_docs long, n_tokens long"
 
 
-class TokenCache(dict):
-    """Encoded ids of a space and a word, as bytes, each encoded once.
+#: How byte-level vocabularies write bytes: printable ones as they are, the others as letters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
+class TextEncoder:
+    """Token ids of texts as bytes, each word with the space before it encoded once.
 
     The tokenizer starts a new token at each space before a word, so a text's
     ids are those of its words in turn. ``uneven`` finds the exception: spaces
@@ -41,24 +48,29 @@ class TokenCache(dict):
 
     uneven = re.compile(r"\s (?:\s|$)")
 
-    def __init__(self, tokenizer: Tokenizer, dtype: str, most: int = 300_000):
-        super().__init__()
-        self.tokenizer, self.dtype, self.most = tokenizer, dtype, most
+    def __init__(self, tokenizer: Tokenizer, dtype: str):
+        self.tokenizer, self.dtype = tokenizer, dtype
+        self.model = tokenizer.model
+        self.words = RecentWords(self._word)
+        self.tails = RecentWords(self.whole)
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a space and a word. Letters alone are one unit, which the merges take without further splitting."""
+        letters = word.rstrip(".,!?")
+        if not letters.isalpha():
+            return self.whole(" " + word)
+        unit = (" " + letters).encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return np.array([t.id for t in self.model.tokenize(unit)], self.dtype).tobytes() + self.tails[word[len(letters) :]]
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        ids = self[word] = self.whole(" " + word)
-        return ids
-
     def encode(self, text: str) -> bytes:
         if self.uneven.search(text):
             return self.whole(text)
-        head, *words = text.split(" ")
-        return self.whole(head) + b"".join([self[w] for w in words])
+        head, *rest = text.split(" ")
+        words = self.words
+        return self.whole(head) + b"".join([words[w] for w in rest])
 
 
 def write_token_files(
@@ -92,7 +104,7 @@ def write_token_files(
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root)
         name = f"shard-{shard:06d}-{uuid.uuid4().hex}"
-        cache = TokenCache(Tokenizer.from_str(shared.value), dtype)
+        encoder = TextEncoder(Tokenizer.from_str(shared.value), dtype)
         end, width = np.array([end_id], dtype).tobytes(), np.dtype(dtype).itemsize
         at = n_docs = 0
         with (
@@ -104,7 +116,7 @@ def write_token_files(
                 starts = []
                 for value in first.column(1):
                     starts.append(at)
-                    data = cache.encode(value.as_py() or "") + end
+                    data = encoder.encode(value.as_py() or "") + end
                     ids.write(data)
                     at += len(data) // width
                 offsets.write(np.array(starts, "<i8").tobytes())

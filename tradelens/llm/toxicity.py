@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.llm.near_copies import near_copies
+from tradelens.llm.recent import RecentWords
 from tradelens.llm.tables import written
 
 #: The character model knows a gap, the letters a to z, and any other letter.
@@ -160,21 +161,18 @@ def toxic_shares(labelled: DataFrame, costs: np.ndarray, text: str = "text", lab
 
 
 class ToxicityModel:
-    def __init__(self, costs: np.ndarray, shares: dict[str, float], most_words: int = 300_000):
-        self.costs, self.shares, self.most_words = costs, shares, most_words
-        self.known: dict[str, float] = {}
+    def __init__(self, costs: np.ndarray, shares: dict[str, float]):
+        self.costs, self.shares = costs, shares
+        self.known = RecentWords(self._word)
 
     def _word(self, unit: str) -> float:
-        if len(self.known) >= self.most_words:
-            self.known.clear()
         lowest = self.shares.get("", 0.0)
         found = [self.shares.get(b, lowest) for w in plain_words(unit, self.costs) for b in beginnings(w)]
-        score = self.known[unit] = max(found, default=lowest)
-        return score
+        return max(found, default=lowest)
 
     def score(self, text: str) -> float:
         known = self.known
-        scores = [known[u] if u in known else self._word(u) for u in _units(text)]
+        scores = [known[u] for u in _units(text)]
         return max(scores, default=self.shares.get("", 0.0))
 
 
