@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 _OVERSAMPLE = 16
-_MAX_BUCKETS = 200_000
 _HASH_RANGE = 1 << 30
 
 
@@ -47,6 +46,13 @@ def _bucket_of(key: Column, cuts: Column, steps: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step, lambda acc: acc["lo"])
 
 
+def _join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the columns of each row's group. A NULL key is a group like any other."""
+    named = groups.select(*[F.col(c).alias(f"_rt_k{keys.index(c)}" if c in keys else c) for c in groups.columns])
+    same = [F.col(c).eqNullSafe(F.col(f"_rt_k{i}")) for i, c in enumerate(keys)]
+    return rows.join(F.broadcast(named), same, "left").drop(*[f"_rt_k{i}" for i in range(len(keys))])
+
+
 def running_totals(
     df: DataFrame,
     order_by: Sequence[str],
@@ -71,7 +77,7 @@ def running_totals(
         base = base.withColumn(value_names[name], expr)
 
     n = base.count() if n_rows is None else n_rows
-    n_buckets = min(_MAX_BUCKETS, max(1, math.ceil(n / max(1, rows_per_bucket))))
+    n_buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
     if n_buckets <= 1:
         bucketed = base.withColumn("_rt_bucket", F.lit(0))
     else:
@@ -92,8 +98,7 @@ def running_totals(
         )
         steps = int(math.ceil(math.log2(n_buckets + 2))) + 2
         bucketed = (
-            base.withColumn("_rt_join", F.lit(0))
-            .join(F.broadcast(cuts), ["_rt_join", *pb], "left")
+            _join_groups(base.withColumn("_rt_join", F.lit(0)), cuts, ["_rt_join", *pb])
             .withColumn(
                 "_rt_bucket",
                 F.coalesce(_bucket_of(key, F.col("_rt_cuts"), steps), F.lit(0)),
@@ -131,7 +136,7 @@ def running_totals(
             ],
             F.coalesce(F.sum("_rt_t_count").over(earlier), F.lit(0)).alias("_rt_o_count"),
         )
-        out = out.join(F.broadcast(offsets), [*pb, "_rt_bucket"], "left")
+        out = _join_groups(out, offsets, [*pb, "_rt_bucket"])
         for name in sums:
             out = out.withColumn(name, F.col(f"_rt_in_{name}") + F.col(f"_rt_o_{name}"))
         if position:

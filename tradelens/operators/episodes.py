@@ -369,6 +369,7 @@ def build_trades(
         trades = trades.checkpoint(eager=True)
     if drop_empty:
         empty = empty_columns(trades)
-        trades = trades.drop(*empty)
+        if len(empty) < len(trades.columns):  # else there are no rows
+            trades = trades.drop(*empty)
     deduped = first_per_key(trades, [k for k in dedup_keys if k in trades.columns], "row_order")
     return drop_listed(deduped, drop_columns)

@@ -28,8 +28,6 @@ from tradelens.functions.ranking import positions
 from tradelens.operators.sampling import stratified_split, with_weights
 from tradelens.session import fresh_work_path
 
-FIT_PARTITIONS = 8
-
 
 @dataclass(frozen=True)
 class TreeParams:
@@ -53,13 +51,15 @@ def prepared_rows(rows: DataFrame, test_size: float = 0.3, seed: int = 42) -> Da
     return with_weights(stratified_split(rows, "label", "trade_id", test_size, seed))
 
 
-def _training(rows: DataFrame, partitions: int) -> DataFrame:
+def _training(rows: DataFrame, partitions: int | None) -> DataFrame:
+    """Training rows in a fixed order, in as many partitions as the session shuffles into by default."""
     train = rows.filter(F.col("split") == "train")
+    partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return train.repartition(partitions, "trade_id").sortWithinPartitions("trade_id")
 
 
 def fit_tree(
-    rows: DataFrame, features: Sequence[str] = FEATURES, params: TreeParams = TreeParams(), partitions: int = FIT_PARTITIONS
+    rows: DataFrame, features: Sequence[str] = FEATURES, params: TreeParams = TreeParams(), partitions: int | None = None
 ) -> PipelineModel:
     """A weighted regression tree on the training rows of prepared model rows."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
@@ -80,7 +80,7 @@ def fit_forest(
     rows: DataFrame,
     features: Sequence[str] = FEATURES,
     params: ForestParams = ForestParams(),
-    partitions: int = FIT_PARTITIONS,
+    partitions: int | None = None,
 ) -> PipelineModel:
     """A weighted bagged forest of regression trees on the training rows."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")

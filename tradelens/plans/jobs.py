@@ -27,6 +27,7 @@ from tradelens.sources.tables import (
     read_signal_scores,
     read_stage_signals,
     read_trade_history,
+    read_trade_history_as_written,
 )
 
 log = logging.getLogger(__name__)
@@ -188,7 +189,7 @@ def missing_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.duplicate_count(read_trade_history(spark, data_dir))
+    return profiling.duplicate_count(read_trade_history_as_written(spark, data_dir))
 
 
 def missingness_win_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,7 +292,7 @@ def pair_screening_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> modelling.Prepared:
-    return modelling.prepare(read_trade_history(spark, data_dir), key=_key(data_dir))
+    return modelling.prepare(read_trade_history(spark, data_dir))
 
 
 def stratified_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,46 +306,46 @@ def balanced_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = _prepared(spark, data_dir)
-    model = modelling.tree_model(prepared, _key(data_dir))
+    model = modelling.tree_model(prepared)
     return decision_tree_leaves(model, prepared.rows, prepared.features)
 
 
 def random_forest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = _prepared(spark, data_dir)
-    return modelling.forest_summary(spark, modelling.forest_model(prepared, _key(data_dir)))
+    return modelling.forest_summary(spark, modelling.forest_model(prepared))
 
 
 def predict_probability_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = _prepared(spark, data_dir)
-    model = modelling.forest_model(prepared, _key(data_dir))
+    model = modelling.forest_model(prepared)
     return modelling.scored_test_rows(model, prepared).select("trade_id", "label", "score")
 
 
 def impurity_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = _prepared(spark, data_dir)
-    return impurity_importance(modelling.forest_model(prepared, _key(data_dir)), spark, prepared.features)
+    return impurity_importance(modelling.forest_model(prepared), spark, prepared.features)
 
 
 def permutation_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = _prepared(spark, data_dir)
-    model = modelling.forest_model(prepared, _key(data_dir))
+    model = modelling.forest_model(prepared)
     return permutation_importance(model, prepared.rows, prepared.features)
 
 
 def tree_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = _prepared(spark, data_dir)
-    model = modelling.tree_model(prepared, _key(data_dir))
+    model = modelling.tree_model(prepared)
     return tree_rules(model, prepared.rows, prepared.features)
 
 
 def tree_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end-to-end report of the weighted depth-3 tree."""
-    return overview.model_overview(read_trade_history(spark, data_dir), "tree", _key(data_dir))
+    return overview.model_overview(read_trade_history(spark, data_dir), "tree")
 
 
 def forest_overview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end-to-end report of the 300-tree forest."""
-    return overview.model_overview(read_trade_history(spark, data_dir), "forest", _key(data_dir))
+    return overview.model_overview(read_trade_history(spark, data_dir), "forest")
 
 
 # ---- Score-log evaluation -------------------------------------------------

@@ -53,15 +53,15 @@ def model_scores(model: PipelineModel, prepared: modelling.Prepared, name: str)
     )
 
 
-def model_overview(trades: DataFrame, kind: str, key: str | None = None) -> DataFrame:
+def model_overview(trades: DataFrame, kind: str) -> DataFrame:
     """The full report for a ``tree`` (depth 3, exact calibration, rules) or ``forest``
     (300 trees, rounded calibration, Bollinger bins)."""
     spark = trades.sparkSession
-    prepared = modelling.prepare(trades, key=key)
+    prepared = modelling.prepare(trades)
     if kind == "tree":
-        model = modelling.tree_model(prepared, key)
+        model = modelling.tree_model(prepared)
     elif kind == "forest":
-        model = modelling.forest_model(prepared, key)
+        model = modelling.forest_model(prepared)
     else:
         raise ValueError(f"unknown model kind: {kind}")
     scored = model_scores(model, prepared, kind)

@@ -43,6 +43,10 @@ def fixed_schema_trades(events: DataFrame) -> DataFrame:
     return trades.select(*[c for c in TRADE_TABLE_COLUMNS if c in trades.columns])
 
 
+#: Stands for a quoted empty field while reading, so that it stays apart from NULL, an unquoted one.
+_QUOTED_EMPTY = "\x01"
+
+
 def write_trade_csv(trades: DataFrame, output_path: str) -> None:
     """Write trades as CSV with a header, no index, NULL as an empty field, replacing earlier output.
 
@@ -56,6 +60,8 @@ def write_trade_csv(trades: DataFrame, output_path: str) -> None:
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(output_path)
     )
 
@@ -66,13 +72,20 @@ def read_trade_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         spark.read.option("header", True)
         .option("escape", '"')
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", _QUOTED_EMPTY)
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .schema(",".join(f"`{f.name}` string" for f in schema.fields))
         .csv(path)
     )
     return raw.select(
         *[
-            (F.col(f.name).cast(f.dataType) if f.dataType.typeName() != "string" else F.col(f.name)).alias(f.name)
+            (
+                F.col(f.name).cast(f.dataType)
+                if f.dataType.typeName() != "string"
+                else F.when(F.col(f.name) == _QUOTED_EMPTY, "").otherwise(F.col(f.name))
+            ).alias(f.name)
             for f in schema.fields
         ]
     )

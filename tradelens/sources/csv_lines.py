@@ -71,7 +71,7 @@ class ParsedLines:
 
 
 def _clean_line(line: Column, line_no: Column) -> Column:
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.when(F.endswith(line, F.lit("\r")), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
     return F.when(line_no == 1, F.regexp_replace(no_cr, "^\ufeff", "")).otherwise(no_cr)
 
 

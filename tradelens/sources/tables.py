@@ -1,7 +1,6 @@
-"""Readers for the study's Parquet tables, with explicit schemas.
+"""Readers for the study's Parquet tables.
 
-Each reader takes the folder that holds the tables, reads with a fixed
-schema (no inference) and turns NaN into NULL on entry, so that every
+Each reader takes the folder that holds the tables and turns NaN into NULL on entry, so that every
 operator downstream sees one kind of missing value.
 """
 
@@ -14,7 +13,6 @@ from tradelens.columns import (
     PENDING_FILES_SCHEMA,
     SIGNAL_SCORES_SCHEMA,
     STAGE_SIGNALS_SCHEMA,
-    TRADE_HISTORY_SCHEMA,
 )
 from tradelens.functions.nulls import nan_to_null
 
@@ -39,8 +37,13 @@ def read_stage_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_trade_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled trades from earlier builds."""
-    return read_table(spark, data_dir, "trade_history", TRADE_HISTORY_SCHEMA)
+    """Labelled trades from earlier builds, with the columns that the table itself has."""
+    return read_table(spark, data_dir, "trade_history")
+
+
+def read_trade_history_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same table with NaN and NULL kept apart."""
+    return spark.read.parquet(table_path(data_dir, "trade_history"))
 
 
 def read_signal_scores(spark: SparkSession, data_dir: str) -> DataFrame:
