@@ -277,6 +277,17 @@ def _plausible(text: str, span: Span) -> bool:
     return len(part) >= letters and ("@" in part if span.kind == "email" else len(_DIGITS.findall(part)) >= digits)
 
 
+def _whole_words(text: str, kind: str, start: int, end: int) -> Span:
+    """The span without spaces at its ends, and with all of the words and numbers that it cuts."""
+    part = text[start:end]
+    start, end = start + len(part) - len(part.lstrip()), start + len(part.rstrip())
+    while start < end and start > 0 and text[start].isalnum() and text[start - 1].isalnum():
+        start -= 1
+    while start < end < len(text) and text[end - 1].isalnum() and text[end].isalnum():
+        end += 1
+    return Span(kind, start, end)
+
+
 def tagged_spans(texts: Sequence[str], tagger: Tagger, batch: int = 512) -> list[list[Span]]:
     """The tagger's spans of each text, reconciled over its windows."""
     places = [(i, s) for i, text in enumerate(texts) for s in window_starts(text)]
@@ -289,8 +300,7 @@ def tagged_spans(texts: Sequence[str], tagger: Tagger, batch: int = 512) -> list
             cuts = np.flatnonzero(np.diff(own))
             for a, b in zip(cuts, cuts[1:]):
                 if own[a + 1]:
-                    raw = texts[i][start + a : start + b]
-                    span = Span(KINDS[own[a + 1] - 1], int(start + a + len(raw) - len(raw.lstrip())), int(start + a + len(raw.rstrip())))
+                    span = _whole_words(texts[i], KINDS[own[a + 1] - 1], int(start + a), int(start + b))
                     gain = float(gains[row, a:b].sum())
                     if gain > 0 and _plausible(texts[i], span):
                         found[i].append((gain, span))

@@ -4,7 +4,8 @@ A disguised word is taken as an ordinary word sent through a noisy channel,
 which swaps letters for look-alikes, repeats them, or puts marks and spaces
 between them. Each such word becomes a lattice of possible letters, and the
 Viterbi path under a character model of the corpus restores it. Words without
-such signs have a single path and stay as they are.
+such signs have a single path and stay as they are. A one-letter word beside
+spaced-out letters belongs to their lattice, and may be joined to their word.
 
 The score of a text is the highest toxic share, shrunk towards the average,
 among the beginnings of its restored words. The shares come from labelled texts.
