@@ -19,7 +19,6 @@ counts eight bits.
 
 from __future__ import annotations
 
-
 from functools import reduce
 from itertools import combinations
 
