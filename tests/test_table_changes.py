@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tradelens.functions.ranking import positions
+from tradelens.functions.ranking import positions, running_totals
 from tradelens.operators.episodes import build_trades
 from tradelens.plans import jobs
 from tradelens.plans.trade_build import read_trade_csv, write_trade_csv
@@ -44,8 +44,22 @@ def test_one_carriage_return_is_dropped(spark):
     assert [r[0] for r in lines.select(_clean_line(F.col("line"), F.col("n"))).collect()] == ["a\r", "b", "c"]
 
 
-def test_positions_number_null_groups_in_many_buckets(spark):
+def test_positions_number_null_groups_in_many_ranges(spark):
     rows = spark.range(900).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("g"))
-    found = positions(rows, ["id"], ["g"], rows_per_bucket=50).collect()
+    found = positions(rows, ["id"], ["g"], ranges=20).collect()
     for g in (None, 1, 2):
         assert [r.position for r in sorted((r for r in found if r.g == g), key=lambda r: r.id)] == list(range(1, 301))
+
+
+def test_running_totals_match_plain_sums_in_many_ranges(spark):
+    rows = [(i, None if i % 3 == 0 else "hot" if i % 7 else "small", (i * 37) % 11) for i in range(2000)]
+    table = spark.createDataFrame(rows, "id int, g string, x int")
+    found = running_totals(table, ["x", "id"], ["g"], sums={"total": F.col("x")}, position="at", ranges=16).collect()
+    assert len(found) == len(rows)
+    for g in (None, "hot", "small"):
+        total = 0
+        want = sorted((x, i) for i, h, x in rows if h == g)
+        got = {r.id: (r["at"], r.total) for r in found if r.g == g}
+        for at, (x, i) in enumerate(want, 1):
+            total += x
+            assert got[i] == (at, total)

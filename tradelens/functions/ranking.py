@@ -1,56 +1,38 @@
 """Running totals and positions in a global sort order, without one hot task.
 
 A window partitioned only by a model, feature or class sends all of that
-group's rows through a single task. ``running_totals`` instead cuts the
-sort order into buckets of about ``rows_per_bucket`` rows:
+group's rows through a single task. ``running_totals`` instead lets Spark
+range-partition the rows by group and sort key, at every input size:
 
-1. cut points come from a sample chosen by a hash of the sort key, so the
-   sample, the cut points and every row's bucket are the same on every run
-   and after any task retry;
-2. each row finds its bucket by binary search over the sorted cut points;
-3. a window per (group, bucket) computes totals inside the bucket;
-4. bucket totals (a table of groups x buckets rows) give each bucket its
-   offset, which is added back.
+1. each row is written with the number of its range, so that later steps and
+   retried tasks see the same ranges;
+2. a window per (group, range) computes totals inside the range;
+3. a group that goes on in further ranges gets the totals of its earlier
+   ranges added there. Only the first group of a range can have begun before
+   it, so these offsets are at most one row per range.
 
 The sort key must be unique within a group (add a tie-breaker such as an
 id); it may then be heavily tied in its leading column without skewing a
-bucket. Small inputs use a single bucket per group.
+range. NULL group keys form a group like any other.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-_OVERSAMPLE = 16
-_HASH_RANGE = 1 << 30
+from tradelens.session import fresh_work_path
 
 
-def _bucket_of(key: Column, cuts: Column, steps: int) -> Column:
-    """Number of cut points strictly below ``key`` (binary search, JVM-side)."""
-    init = F.struct(F.lit(0).alias("lo"), F.size(cuts).alias("hi"))
-
-    def step(acc: Column, _: Column) -> Column:
-        mid = F.floor((acc["lo"] + acc["hi"]) / 2).cast("int")
-        below = F.get(cuts, mid) < key
-        open_range = acc["lo"] < acc["hi"]
-        return F.struct(
-            F.when(open_range & below, mid + 1).otherwise(acc["lo"]).alias("lo"),
-            F.when(open_range & ~below, mid).otherwise(acc["hi"]).alias("hi"),
-        )
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), init, step, lambda acc: acc["lo"])
-
-
-def _join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the columns of each row's group. A NULL key is a group like any other."""
-    named = groups.select(*[F.col(c).alias(f"_rt_k{keys.index(c)}" if c in keys else c) for c in groups.columns])
-    same = [F.col(c).eqNullSafe(F.col(f"_rt_k{i}")) for i, c in enumerate(keys)]
-    return rows.join(F.broadcast(named), same, "left").drop(*[f"_rt_k{i}" for i in range(len(keys))])
+def _with_ranges(df: DataFrame, columns: Sequence[str], ranges: int | None) -> DataFrame:
+    """The rows, written with the number ``_rt_range`` of their range of ``columns``."""
+    sized = [ranges] if ranges else []
+    ranged = df.repartitionByRange(*sized, *[F.col(c) for c in columns]).withColumn("_rt_range", F.spark_partition_id())
+    path = fresh_work_path(df.sparkSession, "ranges")
+    ranged.write.parquet(path)
+    return df.sparkSession.read.schema(ranged.schema).parquet(path)
 
 
 def running_totals(
@@ -59,93 +41,44 @@ def running_totals(
     partition_by: Sequence[str] = (),
     sums: Mapping[str, Column] | None = None,
     position: str | None = None,
-    rows_per_bucket: int | None = None,
-    n_rows: int | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums and/or a 1-based position within each group.
 
     ``order_by`` names columns sorted ascending; together they must be unique
     within a group of ``partition_by``. ``sums`` maps output names to the
-    value each row contributes. ``n_rows`` saves a count when known.
+    value each row contributes. ``ranges`` is the number of sort ranges; by
+    default the session's shuffle settings and the data size decide.
     """
     sums = dict(sums or {})
-    pb = list(partition_by)
-    rows_per_bucket = rows_per_bucket or DEFAULT_ROWS_PER_BUCKET
-    value_names = {name: f"_rt_v_{i}" for i, name in enumerate(sums)}
-    base = df
-    for name, expr in sums.items():
-        base = base.withColumn(value_names[name], expr)
-
-    n = base.count() if n_rows is None else n_rows
-    n_buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
-    if n_buckets <= 1:
-        bucketed = base.withColumn("_rt_bucket", F.lit(0))
-    else:
-        key = F.struct(*[F.col(c) for c in order_by])
-        fraction = min(1.0, n_buckets * _OVERSAMPLE / max(1, n))
-        threshold = int(fraction * _HASH_RANGE)
-        sample = (
-            base.select(*pb, key.alias("_rt_key"))
-            .filter(F.pmod(F.xxhash64("_rt_key"), F.lit(_HASH_RANGE)) < threshold)
-        )
-        order_in_sample = Window.partitionBy(*[F.col(c) for c in pb] or [F.lit(0)]).orderBy("_rt_key")
-        cuts = (
-            sample.withColumn("_rt_i", F.row_number().over(order_in_sample))
-            .filter(F.col("_rt_i") % _OVERSAMPLE == 0)
-            .withColumn("_rt_join", F.lit(0))
-            .groupBy("_rt_join", *pb)
-            .agg(F.sort_array(F.collect_list("_rt_key")).alias("_rt_cuts"))
-        )
-        steps = int(math.ceil(math.log2(n_buckets + 2))) + 2
-        bucketed = (
-            _join_groups(base.withColumn("_rt_join", F.lit(0)), cuts, ["_rt_join", *pb])
-            .withColumn(
-                "_rt_bucket",
-                F.coalesce(_bucket_of(key, F.col("_rt_cuts"), steps), F.lit(0)),
-            )
-            .drop("_rt_cuts", "_rt_join")
-        )
-
-    within = Window.partitionBy(*pb, "_rt_bucket").orderBy(*order_by)
-    cumulative = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = bucketed
-    for name in sums:
-        out = out.withColumn(f"_rt_in_{name}", F.sum(value_names[name]).over(cumulative))
+    groups = list(partition_by)
+    values = {f"_rt_v{i}": expr for i, expr in enumerate(sums.values())}
+    outputs = dict(zip(sums, values))
     if position:
-        out = out.withColumn("_rt_in_pos", F.row_number().over(within))
-
-    if n_buckets <= 1:
-        for name in sums:
-            out = out.withColumn(name, F.col(f"_rt_in_{name}"))
-        if position:
-            out = out.withColumn(position, F.col("_rt_in_pos").cast("long"))
-    else:
-        totals = bucketed.groupBy(*pb, "_rt_bucket").agg(
-            *[F.sum(value_names[name]).alias(f"_rt_t_{name}") for name in sums],
-            F.count(F.lit(1)).alias("_rt_t_count"),
-        )
-        earlier = Window.partitionBy(*pb).orderBy("_rt_bucket").rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-        offsets = totals.select(
-            *pb,
-            "_rt_bucket",
-            *[
-                F.coalesce(F.sum(f"_rt_t_{name}").over(earlier), F.lit(0)).alias(f"_rt_o_{name}")
-                for name in sums
-            ],
-            F.coalesce(F.sum("_rt_t_count").over(earlier), F.lit(0)).alias("_rt_o_count"),
+        values["_rt_one"] = F.lit(1).cast("long")
+        outputs[position] = "_rt_one"
+    ranged = _with_ranges(df.withColumns(values), [*groups, *order_by], ranges)
+
+    within = Window.partitionBy(*groups, "_rt_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = ranged.withColumns({f"{v}_in": F.sum(v).over(within) for v in values})
+
+    earlier = Window.partitionBy(*groups).orderBy("_rt_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy(*groups, "_rt_range")
+        .agg(*[F.sum(v).alias(v) for v in values])
+        .select(
+            F.col("_rt_range").alias("_rt_at"),
+            *[F.col(c).alias(f"_rt_g{i}") for i, c in enumerate(groups)],
+            F.row_number().over(Window.partitionBy(*groups).orderBy("_rt_range")).alias("_rt_nth"),
+            *[F.sum(v).over(earlier).alias(f"{v}_before") for v in values],
         )
-        out = _join_groups(out, offsets, [*pb, "_rt_bucket"])
-        for name in sums:
-            out = out.withColumn(name, F.col(f"_rt_in_{name}") + F.col(f"_rt_o_{name}"))
-        if position:
-            out = out.withColumn(
-                position, (F.col("_rt_in_pos") + F.col("_rt_o_count")).cast("long")
-            )
-
-    helper = [c for c in out.columns if c.startswith("_rt_")]
-    return out.drop(*helper)
+        .filter(F.col("_rt_nth") > 1)
+    )
+    same = [F.col("_rt_range") == F.col("_rt_at")]
+    same += [F.col(c).eqNullSafe(F.col(f"_rt_g{i}")) for i, c in enumerate(groups)]
+    joined = inside.join(F.broadcast(offsets), same, "left")
+    totals = {name: F.col(f"{v}_in") + F.coalesce(F.col(f"{v}_before"), F.lit(0)) for name, v in outputs.items()}
+    return joined.select(*[F.col(c) for c in df.columns], *[total.alias(name) for name, total in totals.items()])
 
 
 def positions(
@@ -153,15 +86,7 @@ def positions(
     order_by: Sequence[str],
     partition_by: Sequence[str] = (),
     name: str = "position",
-    rows_per_bucket: int | None = None,
-    n_rows: int | None = None,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add a 1-based position in ``order_by`` order within each group."""
-    return running_totals(
-        df,
-        order_by,
-        partition_by,
-        position=name,
-        rows_per_bucket=rows_per_bucket,
-        n_rows=n_rows,
-    )
+    return running_totals(df, order_by, partition_by, position=name, ranges=ranges)

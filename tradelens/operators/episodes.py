@@ -244,7 +244,8 @@ def sell_price() -> Column:
 
 def trade_returns(events: DataFrame, order_col: str = "event_id", keys: Sequence[str] = EPISODE_KEYS) -> DataFrame:
     """Per complete episode: buy price, sell price and percentage return (unfilled prices)."""
-    c = complete(collapse_episodes(events, order_col, keys))
+    slim = events.select(order_col, *keys, "Stage", "Detect_Price")
+    c = complete(collapse_episodes(slim, order_col, keys))
     return c.select(
         *keys,
         buy_price().alias("Buy_Price"),

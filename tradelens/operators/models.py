@@ -208,16 +208,14 @@ def permutation_importance(
     """
     feats = list(features)
     test = rows.filter(F.col("split") == "test").select("trade_id", *feats, "label")
-    n_test = test.count()
     base = predict(model, test).agg(F.avg(((F.col("score") > 0.5).cast("int") == F.col("label")).cast("double"))).first()[0]
-    own = positions(test, ["trade_id"], name="_own", n_rows=n_test)
+    own = positions(test, ["trade_id"], name="_own")
     reps = own.select("trade_id", "_own", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("_r"))
     shuffled = positions(
         reps.withColumn("_h", F.xxhash64(F.lit(seed), F.col("_r"), F.col("trade_id"))),
         ["_h", "trade_id"],
         ["_r"],
         name="_shuf",
-        n_rows=n_test * repeats,
     )
     donors = shuffled.select("_r", F.col("_shuf").alias("_own"), F.col("trade_id").alias("_donor")).join(
         test.select(F.col("trade_id").alias("_donor"), *[F.col(c).alias(f"_d_{c}") for c in feats]), "_donor"
