@@ -124,7 +124,7 @@ HAVING valley_event_id IS NOT NULL AND exit_event_id IS NOT NULL
 FILL_ORDER = (VALLEY_STAGE, RSI_STAGE, BB_STAGE, EXIT_STAGE)
 
 
-def _stage_field(stage: str) -> str:
+def stage_field(stage: str) -> str:
     return "_stage_" + str(STAGES.index(stage)) if stage in STAGES else "_stage_" + stage
 
 
@@ -178,7 +178,7 @@ def collapse_episodes(
     value_cols = [c for c in events.columns if c != order_col]
     row = F.struct(*[F.col(c) for c in [order_col, *value_cols]])
     stage_aggs = [
-        F.min_by(row, F.when(F.col("Stage") == F.lit(s), F.col(order_col))).alias(_stage_field(s))
+        F.min_by(row, F.when(F.col("Stage") == F.lit(s), F.col(order_col))).alias(stage_field(s))
         for s in stages
     ]
     return keyed_events(events, keys).groupBy(*keys).agg(
@@ -189,7 +189,7 @@ def collapse_episodes(
 def complete(collapsed: DataFrame) -> DataFrame:
     """Episodes with both a valley and an exit row."""
     return collapsed.filter(
-        F.col(_stage_field(VALLEY_STAGE)).isNotNull() & F.col(_stage_field(EXIT_STAGE)).isNotNull()
+        F.col(stage_field(VALLEY_STAGE)).isNotNull() & F.col(stage_field(EXIT_STAGE)).isNotNull()
     )
 
 
@@ -210,7 +210,7 @@ def complete_episodes(
 
 def filled(column: str, fill_order: Sequence[str] = FILL_ORDER) -> Column:
     """The valley row's value, else the first non-null value of the other stages in fill order."""
-    return F.coalesce(*[F.col(_stage_field(s))[column] for s in fill_order])
+    return F.coalesce(*[F.col(stage_field(s))[column] for s in fill_order])
 
 
 def profit_pct(buy: Column, sell: Column) -> Column:
@@ -235,11 +235,11 @@ def win_label(profit: Column, threshold: float = WIN_THRESHOLD) -> Column:
 
 
 def buy_price() -> Column:
-    return F.col(_stage_field(VALLEY_STAGE))["Detect_Price"]
+    return F.col(stage_field(VALLEY_STAGE))["Detect_Price"]
 
 
 def sell_price() -> Column:
-    return F.col(_stage_field(EXIT_STAGE))["Detect_Price"]
+    return F.col(stage_field(EXIT_STAGE))["Detect_Price"]
 
 
 def trade_returns(events: DataFrame, order_col: str = "event_id", keys: Sequence[str] = EPISODE_KEYS) -> DataFrame:

@@ -14,11 +14,22 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.columns import FEATURES, STAGE_SIGNALS_SCHEMA, TRADE_TABLE_COLUMNS
-from tradelens.operators import binning, cleaning, episodes, evaluation, profiling, segments, validation
+from tradelens.columns import FEATURES, TRADE_HISTORY_SCHEMA, TRADE_TABLE_COLUMNS
+from tradelens.operators import (
+    backtest,
+    binning,
+    cleaning,
+    episodes,
+    evaluation,
+    model_comparison,
+    profiling,
+    segments,
+    training_data,
+    validation,
+)
 from tradelens.operators.models import decision_tree_leaves, impurity_importance, permutation_importance, tree_rules
 from tradelens.operators.sampling import balanced_weights, model_rows, stratified_split
-from tradelens.plans import ingest, modelling, overview, screening, trade_build
+from tradelens.plans import forward, ingest, modelling, overview, screening, trade_build
 from tradelens.sources import csv_lines
 from tradelens.session import fresh_work_path, work_path
 from tradelens.streaming import csv_stream, score_stream, trade_stream
@@ -426,6 +437,60 @@ def top_segment_describe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.top_segment_describe(_scored(spark, data_dir), read_trade_history(spark, data_dir))
 
 
+def compare_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two models on the test trades that both have scored."""
+    return model_comparison.compare_models(_scored(spark, data_dir))
+
+
+def calibrate_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's test scores as win probabilities learnt from its training trades."""
+    return model_comparison.calibrate_scores(_scored(spark, data_dir))
+
+
+# ---- From signals to decisions --------------------------------------------
+
+
+def backtest_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades of a trader with one open position per ticker at a time."""
+    return backtest.backtest_trades(read_stage_signals(spark, data_dir))
+
+
+def feature_fill_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stage supplied each trade's feature values."""
+    return training_data.feature_fill_sources(read_stage_signals(spark, data_dir))
+
+
+def feature_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the features of newly built trades have moved from the stored ones."""
+    new = episodes.build_trades(read_stage_signals(spark, data_dir), drop_empty=False)
+    return training_data.feature_drift(read_trade_history(spark, data_dir), new)
+
+
+def extend_training_set_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored trades plus newly built ones, one per ticker and date, written as the new training set."""
+    stored = read_trade_history(spark, data_dir)
+    new = episodes.build_trades(read_stage_signals(spark, data_dir), drop_empty=False)
+    columns = [c for c in TRADE_TABLE_COLUMNS if c in TRADE_HISTORY_SCHEMA.names]
+    out = _out(spark, data_dir, "training_set")
+    training_data.extend_training_set(stored, new, columns).write.mode("overwrite").parquet(out)
+    extended = spark.read.parquet(out)
+    log.info("training set: %s", training_data.extension_counts(extended, stored, new).first())
+    return extended
+
+
+def score_open_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win probabilities of the signals with a buy but no exit yet, written as a table."""
+    out = _out(spark, data_dir, "open_signals")
+    scored = forward.score_open_signals(read_trade_history(spark, data_dir), read_stage_signals(spark, data_dir))
+    scored.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def walk_forward_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree fitted on past years only and tested on the next, year by year."""
+    return forward.walk_forward_evaluation(read_trade_history(spark, data_dir))
+
+
 # ---- Validation -----------------------------------------------------------
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tradelens.columns import TRADE_TABLE_COLUMNS
 from tradelens.operators.episodes import build_trades
+from tradelens.plans.ingest import ingest_pending_csv
+from tradelens.sources.csv_files import read_file_lines
 
 log = logging.getLogger(__name__)
 
@@ -43,6 +45,22 @@ def fixed_schema_trades(events: DataFrame) -> DataFrame:
     return trades.select(*[c for c in TRADE_TABLE_COLUMNS if c in trades.columns])
 
 
+def csv_folder_to_trades(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+    """Build the labelled trade table from all raw CSV files below a folder (or matching a path pattern).
+
+    Writes the typed events, the quarantined lines and the ``trades`` below
+    ``output_dir``, each replacing earlier output, and logs the counts of
+    files, input rows and trades. Fails if there is no file. Every column is
+    kept, even one without a value.
+    """
+    events = ingest_pending_csv(read_file_lines(spark, folder), output_dir)
+    trades = build_trades(events.drop("file_path", "line_no"), order_col="row_order", drop_empty=False)
+    written = write_trade_table(trades, f"{output_dir}/trades")
+    files, rows = events.agg(F.count_distinct("file_path"), F.count(F.lit(1))).first()
+    log.info("%d files with %d good rows in, %d trades out, written to %s", files, rows, written.count(), output_dir)
+    return written
+
+
 #: Stands for a quoted empty field while reading, so that it stays apart from NULL, an unquoted one.
 _QUOTED_EMPTY = "\x01"
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradelens.columns import FEATURES
+from tradelens.columns import CSV_EVENT_SCHEMA
 from tradelens.functions.ranking import positions
 
 # Text that means a missing value, besides the empty field.
@@ -40,24 +40,6 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Split at a comma followed by an even number of double quotes up to the end of the line.
 _SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
-# Output columns of a parsed line, with their types.
-CSV_EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("Ticker", T.StringType()),
-        T.StructField("Filter_Group_Id", T.LongType()),
-        T.StructField("Stage", T.StringType()),
-        T.StructField("Detect_Date", T.StringType()),
-        T.StructField("Detect_Price", T.DoubleType()),
-        T.StructField("Last_Price", T.DoubleType()),
-        T.StructField("Filter_Target_Index", T.LongType()),
-        T.StructField("Filter_Relative_Pos", T.LongType()),
-        *[T.StructField(c, T.DoubleType()) for c in FEATURES],
-        T.StructField("Exit_Dist_Pct", T.DoubleType()),
-        T.StructField("Upper_Shadow_Pct", T.DoubleType()),
-        T.StructField("Memo", T.StringType()),
-    ]
-)
-
 EVENT_COLUMNS = [f.name for f in CSV_EVENT_SCHEMA.fields]
 
 
@@ -92,10 +74,8 @@ def _null_token(value: Column) -> Column:
 
 
 def clean_lines(pending: DataFrame) -> DataFrame:
-    """``file_path``, ``line_no``, ``line_id`` and the cleaned text ``_text`` of every line."""
-    return pending.select(
-        "file_path", "line_no", "line_id", _clean_line(F.col("line"), F.col("line_no")).alias("_text")
-    )
+    """``file_path``, ``line_no`` and the cleaned text ``_text`` of every line."""
+    return pending.select("file_path", "line_no", _clean_line(F.col("line"), F.col("line_no")).alias("_text"))
 
 
 def header_rows(cleaned: DataFrame) -> DataFrame:

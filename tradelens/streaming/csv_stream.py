@@ -90,7 +90,7 @@ class CsvIngestState:
             .groupBy("file_path")
             .agg(F.first("_header").alias("_header"))
         )
-        data = data_rows(cleaned).drop("line_id")
+        data = data_rows(cleaned)
         if batch_id > 0:
             data = data.unionByName(self._waiting_of(spark, batch_id - 1))
         known = headers.select("file_path")
