@@ -15,11 +15,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.operators import binning, evaluation, segments, validation
+from tradelens.operators import binning, evaluation, profiling, segments, validation
 from tradelens.operators.evaluation import MODEL, predicted_class
-from tradelens.operators.models import impurity_importance, predict, tree_rules
+from tradelens.operators.models import impurity_importance, permutation_importance, predict, tree_rules
 from tradelens.operators.sampling import balanced_weights
 from tradelens.plans import modelling
+from tradelens.session import fresh_work_path
 
 REPORT_SCHEMA = "section string, item string, metric string, value double, detail string"
 
@@ -41,9 +42,12 @@ def stack_section(df: DataFrame, section: str, keys: Sequence[str], values: Sequ
 
 
 def model_scores(model: PipelineModel, prepared: modelling.Prepared, name: str) -> DataFrame:
-    """Every prepared row scored, in the shape the evaluation operators take."""
+    """Every prepared row scored, in the shape the evaluation operators take.
+
+    Written once, so that no section of a report scores the rows again.
+    """
     scored = predict(model, prepared.rows)
-    return scored.select(
+    scored = scored.select(
         F.lit(name).alias(MODEL),
         "trade_id",
         "split",
@@ -51,6 +55,9 @@ def model_scores(model: PipelineModel, prepared: modelling.Prepared, name: str)
         "score",
         predicted_class(F.col("score")).alias("pred"),
     )
+    path = fresh_work_path(scored.sparkSession, "model-scores")
+    scored.write.parquet(path)
+    return scored.sparkSession.read.parquet(path)
 
 
 def model_overview(trades: DataFrame, kind: str) -> DataFrame:
@@ -76,7 +83,18 @@ def model_overview(trades: DataFrame, kind: str) -> DataFrame:
     confusion = evaluation.confusion_matrix(scored)
     top = segments.top_fraction_win_rate(scored)
 
+    quality = profiling.data_quality_report(trades)
+    by_class = evaluation.classification_report(scored)
+    best = segments.top_scored(scored)
+    contrast = segments.top_segment_contrast(scored, trades)
+    described = segments.top_segment_describe(scored, trades)
+
     sections = [
+        stack_section(quality, "data_quality", ["metric"], ["value"]),
+        stack_section(by_class, "classes", ["row_label"], ["precision", "recall", "f1", "support"]),
+        stack_section(best, "top_rows", ["rank"], ["trade_id", "score", "label"]),
+        stack_section(contrast, "top_segment_contrast", ["feature"], ["top_mean", "all_mean", "diff"]),
+        stack_section(described, "top_segment", ["feature"], [c for c in described.columns if c not in (MODEL, "feature")]),
         stack_section(checks, "checks", [reason_col], ["rows"]),
         stack_section(split, "split", ["split", "label"], ["rows"]),
         stack_section(weights, "weights", [weights.columns[0]], weights.columns[1:]),
@@ -92,6 +110,8 @@ def model_overview(trades: DataFrame, kind: str) -> DataFrame:
         sections.append(stack_section(rules, "rules", ["leaf_id"], ["score", "n_test", "win_rate"], detail="rule"))
         calib = evaluation.calibration(scored, decimals=None)
     else:
+        shuffled = permutation_importance(model, prepared.rows, prepared.features)
+        sections.append(stack_section(shuffled, "permutation_importance", ["feature"], ["mean_drop", "std_drop", "rank"]))
         bins = binning.bin_win_rate(trades)
         sections.append(stack_section(bins, "bollinger_bins", _keys(bins, _numeric_tail(bins)), _numeric_tail(bins)))
         calib = evaluation.calibration(scored, decimals=2)

@@ -100,6 +100,13 @@ def classify_lines(pending: DataFrame) -> ParsedLines:
     return classify_data(data_rows(cleaned), header_rows(cleaned))
 
 
+def _whole_number(text: Column) -> Column:
+    """The written number as a long, or NULL if it has a fraction or is out of range."""
+    exact = text.try_cast("decimal(38,18)")
+    whole = exact.try_cast("long")
+    return F.when(whole.cast("decimal(38,18)") == exact, whole)
+
+
 def classify_data(data: DataFrame, headers: DataFrame) -> ParsedLines:
     """Classify data lines (from ``data_rows``) against file headers (from ``header_rows``).
 
@@ -110,6 +117,8 @@ def classify_data(data: DataFrame, headers: DataFrame) -> ParsedLines:
     names = F.array(*[F.lit(f.name) for f in CSV_EVENT_SCHEMA.fields])
     numeric = F.array(*[F.lit(not isinstance(f.dataType, T.StringType)) for f in CSV_EVENT_SCHEMA.fields])
 
+    whole = F.array(*[F.lit(isinstance(f.dataType, T.LongType)) for f in CSV_EVENT_SCHEMA.fields])
+
     # Each target column's text (null tokens as null), looked up by header name.
     # One array expression keeps the plan small even when filters on the
     # result are pushed below these projections.
@@ -127,6 +136,9 @@ def classify_data(data: DataFrame, headers: DataFrame) -> ParsedLines:
         ),
         True,
     ).cast("int")
+    first_fraction = F.array_position(
+        F.zip_with(F.col("_vals"), whole, lambda v, is_whole: is_whole & v.isNotNull() & _whole_number(v).isNull()), True
+    ).cast("int")
     n_fields = F.size("_fields")
     n_header = F.size("_header")
     blank = F.trim(F.col("_text")) == ""
@@ -141,6 +153,7 @@ def classify_data(data: DataFrame, headers: DataFrame) -> ParsedLines:
             ),
         )
         .when(first_bad > 0, F.concat(F.lit("not a number: "), F.element_at(names, first_bad)))
+        .when(first_fraction > 0, F.concat(F.lit("not a whole number: "), F.element_at(names, first_fraction)))
     )
     classified = with_vals.select(
         "file_path",
@@ -158,7 +171,7 @@ def classify_data(data: DataFrame, headers: DataFrame) -> ParsedLines:
         if isinstance(field.dataType, T.StringType):
             value = text
         elif isinstance(field.dataType, T.LongType):
-            value = F.coalesce(text.try_cast("long"), text.try_cast("double").try_cast("long"))
+            value = _whole_number(text)
         else:
             value = text.try_cast("double")
         typed.append(value.alias(field.name))

@@ -56,6 +56,9 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
+# Each file's header fields, as logged per batch.
+HEADERS_SCHEMA = "file_path string, _header array<string>, batch_id bigint"
+
 # Lines waiting for their file's header, and parsed lines, as logged per batch.
 WAITING_SCHEMA = "file_path string, line_no bigint, _text string, _fields array<string>, batch_id bigint"
 LINES_SCHEMA = T.StructType(
@@ -85,7 +88,8 @@ class CsvIngestState:
         cleaned = clean_lines(batch)
         _write_partition(header_rows(cleaned), self.headers, batch_id)
         headers = (
-            spark.read.parquet(self.headers)
+            spark.read.schema(HEADERS_SCHEMA)
+            .parquet(self.headers)
             .filter(F.col("batch_id") <= batch_id)
             .groupBy("file_path")
             .agg(F.first("_header").alias("_header"))
@@ -111,7 +115,9 @@ class CsvIngestState:
     def final(self, spark: SparkSession) -> ParsedLines:
         """All parsed lines, plus lines whose file never sent a header, quarantined."""
         lines = spark.read.schema(LINES_SCHEMA).parquet(self.parsed)
-        last = lines.agg(F.max("batch_id")).first()[0]
+        # A last batch may hold only waiting lines, or only parsed ones.
+        waiting = spark.read.schema(WAITING_SCHEMA).parquet(self.waiting)
+        last = lines.select("batch_id").unionByName(waiting.select("batch_id")).agg(F.max("batch_id")).first()[0]
         lines = lines.drop("batch_id")
         if last is not None:
             orphans = self._waiting_of(spark, last)
