@@ -1,5 +1,7 @@
 """Each stream, consumed to the end, gives the same table as its batch job; a rerun changes nothing."""
 
+from pyspark.sql import functions as F
+
 from tradelens.plans import trade_build
 from tradelens.sources import csv_lines
 from tradelens.sources.tables import read_pending_files, read_signal_scores, read_stage_signals, read_trade_history
@@ -41,3 +43,12 @@ def test_stream_score_evaluation_equals_batch(spark, odd_dir, tmp_path):
     streamed = score_stream.stream_score_evaluation(spark, odd_dir, "signal_scores.parquet", trades, out)
     batch = evaluation.score_log_metrics(evaluation.scored_trades(read_signal_scores(spark, odd_dir), trades))
     same_rows(streamed.select(*batch.columns), batch)
+
+
+def test_trade_table_is_current_after_every_stop(spark, odd_dir, tmp_path):
+    events = read_stage_signals(spark, odd_dir)
+    folder, out = f"{tmp_path}/stage_signals.parquet", str(tmp_path / "trades")
+    for part in range(3):
+        events.filter(F.col("event_id") % 3 == part).coalesce(1).write.mode("append").parquet(folder)
+        streamed = trade_stream.stream_trade_build(spark, folder, "*.parquet", out)
+        same_rows(streamed, trade_build.fixed_schema_trades(read_stage_signals(spark, str(tmp_path))))

@@ -179,14 +179,25 @@ def average_precision(scored: DataFrame) -> DataFrame:
     )
 
 
-def approx_roc_auc(scored: DataFrame, resolution: int = 1 << 20) -> DataFrame:
-    """ROC AUC from a fixed grid of score buckets (half credit within a bucket).
+def approx_roc_auc(scored: DataFrame, buckets: int = 1000, accuracy: int = 10_000) -> DataFrame:
+    """ROC AUC from about ``buckets`` ranges of scores per model, with half credit within a range.
 
-    The per-model table has at most ``resolution + 1`` rows whatever the data
-    size, so one bounded window per model replaces the exact running totals.
+    Sketched percentiles cut each model's scores into ranges that hold nearly
+    equal numbers of rows, however close the scores lie. A cut score has a range
+    of its own, so heavy ties stay exact. The result is off by at most the share
+    of rows in the largest other range, ``1 / buckets + 2 / accuracy``.
     """
-    bucket = F.least(F.greatest(F.floor(F.col("score") * resolution), F.lit(0)), F.lit(resolution)).cast("long")
-    per_bucket = test_rows(scored).groupBy(MODEL, bucket.alias("_b")).agg(
+    test = test_rows(scored)
+    cuts = test.groupBy(MODEL).agg(F.percentile_approx("score", [i / buckets for i in range(buckets + 1)], accuracy).alias("_cuts"))
+    halves = F.array(*[F.lit(1 << i) for i in reversed(range((buckets + 1).bit_length()))])
+
+    # Binary search: how many cuts are below the score.
+    below = F.aggregate(
+        halves, F.lit(0), lambda at, step: at + F.when(F.get("_cuts", at + step - 1) < F.col("score"), step).otherwise(0)
+    )
+    placed = test.join(F.broadcast(cuts), MODEL).select(MODEL, "label", "score", "_cuts", below.alias("_below"))
+    bucket = 2 * F.col("_below") + F.when(F.get("_cuts", F.col("_below")) == F.col("score"), 1).otherwise(0)
+    per_bucket = placed.groupBy(MODEL, bucket.alias("_b")).agg(
         F.sum("label").cast("long").alias("p"), F.sum(1 - F.col("label")).cast("long").alias("n")
     )
     w = Window.partitionBy(MODEL).orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, Window.currentRow)

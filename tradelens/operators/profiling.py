@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.columns import FEATURES, TARGET
+from tradelens.functions.copies import possible_copies
+from tradelens.functions.cross_products import pair_moments
 from tradelens.functions.joins import attach_one_row
 from tradelens.functions.nulls import finite_or_null, is_missing
 from tradelens.functions.quantiles import interpolated_quantiles
@@ -72,10 +74,6 @@ def long_values(
     return casted.unpivot(list(ids), list(columns), name, value).filter(F.col(value).isNotNull())
 
 
-def _stack(rows: list[Column], schema_names: Sequence[str]) -> Column:
-    return F.inline(F.array(*rows))
-
-
 def table_shape(df: DataFrame, id_col: str = "trade_id") -> DataFrame:
     """Row count (copies included) and column count other than the id."""
     n_cols = len([c for c in df.columns if c != id_col])
@@ -110,7 +108,7 @@ def missing_counts(df: DataFrame, id_col: str = "trade_id") -> DataFrame:
 def duplicate_count(df: DataFrame, id_col: str = "trade_id") -> DataFrame:
     """Rows minus distinct rows, comparing every column but the id (NULLs and NaNs equal)."""
     cols = [c for c in df.columns if c != id_col]
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    groups = possible_copies(df, cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("n_duplicates")
     )
@@ -291,41 +289,26 @@ def column_histogram(df: DataFrame, features: Sequence[str] = FEATURES, n_bins:
 def feature_associations(df: DataFrame, features: Sequence[str] = FEATURES, target: str = TARGET) -> DataFrame:
     """Pearson correlation of every unordered pair of the features and the label.
 
-    Each pair uses the rows where both are present. Rows are expanded to
-    their present pairs and aggregated per pair, combining map-side.
+    Each pair uses the rows where both are present; ``pearson`` is NULL with
+    fewer than two of them or if either column is constant there.
     """
     columns = [*features, target]
     k = len(columns)
-    vals = F.array(*[finite_or_null(F.col(c).cast("double")) for c in columns])
-    pairs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), F.lit(k - 2)),
-            lambda i: F.transform(
-                F.sequence(i + 1, F.lit(k - 1)),
-                lambda j: F.struct(i.alias("a"), j.alias("b"), F.get(vals, i).alias("x"), F.get(vals, j).alias("y")),
-            ),
-        )
-    )
-    exploded = df.select(F.inline(pairs)).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    stats = exploded.groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.covar_pop("x", "y").alias("_cov"),
-        F.var_pop("x").alias("_vx"),
-        F.var_pop("y").alias("_vy"),
-    )
+    values = df.select(*[finite_or_null(F.col(c).cast("double")).alias(c) for c in columns])
+    stats = pair_moments(values, columns)
     names = F.array(*[F.lit(c) for c in columns])
     grid = df.sparkSession.createDataFrame(
         [(i, j) for i in range(k) for j in range(i + 1, k)], "a int, b int"
     )
-    ok = (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
-    pearson = F.when(ok, F.col("_cov") / F.sqrt(F.col("_vx") * F.col("_vy")))
+    ok = (F.col("n") >= 2) & (F.col("var_a") > 0) & (F.col("var_b") > 0)
+    pearson = F.when(ok, F.col("cov") / F.sqrt("var_a") / F.sqrt("var_b"))
     return (
         grid.join(stats, ["a", "b"], "left")
         .select(
             F.element_at(names, F.col("a") + 1).alias("column_a"),
             F.element_at(names, F.col("b") + 1).alias("column_b"),
             F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-            F.least(F.greatest(pearson, F.lit(-1.0)), F.lit(1.0)).alias("pearson"),
+            F.when(ok, F.least(F.greatest(pearson, F.lit(-1.0)), F.lit(1.0))).alias("pearson"),
             "a",
             "b",
         )

@@ -9,8 +9,9 @@ partitioned by batch id. Rewriting a batch's partition makes a replayed
 batch harmless, and the checkpoint makes a restart pick up where the last
 committed batch ended.
 
-The trade table is then a batch read of the log: the latest state of each
-episode, labelled, one trade per ticker and date.
+After each micro-batch the trade table is written anew from the log: the
+latest state of each episode, labelled, one trade per ticker and date. That
+costs a pass over the log, so a large stream wants large batches.
 """
 
 from __future__ import annotations
@@ -19,11 +20,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradelens.columns import EPISODE_KEYS, STAGE_SIGNALS_SCHEMA, TRADE_TABLE_COLUMNS
 from tradelens.functions.nulls import nan_to_null
 from tradelens.streaming.batch_log import latest_per_key, store_batch
 from tradelens.operators.episodes import collapse_episodes, drop_listed, first_per_key, label_collapsed
+from tradelens.plans.trade_build import write_trade_table
 
 
 def read_event_stream(spark: SparkSession, folder: str, file_pattern: str = "*", files_per_trigger: int = 1) -> DataFrame:
@@ -39,12 +42,27 @@ def read_event_stream(spark: SparkSession, folder: str, file_pattern: str = "*",
     )
 
 
-def run_episode_stream(events: DataFrame, log_path: str, checkpoint_path: str, keys: Sequence[str] = EPISODE_KEYS) -> None:
-    """Consume everything available now into the episode log, then stop."""
+def log_and_build(log_path: str, trades_path: str, keys: Sequence[str] = EPISODE_KEYS):
+    """A ``foreachBatch`` function that logs the changed episodes and brings the trade table up to date."""
+    store = store_batch(log_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store(batch, batch_id)
+        schema = T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])
+        episodes = latest_per_key(batch.sparkSession.read.schema(schema).parquet(log_path), keys)
+        write_trade_table(trades_of_episodes(episodes), trades_path)
+
+    return write
+
+
+def run_episode_stream(
+    events: DataFrame, log_path: str, trades_path: str, checkpoint_path: str, keys: Sequence[str] = EPISODE_KEYS
+) -> None:
+    """Consume everything available now into the episode log and the trade table, then stop."""
     collapsed = collapse_episodes(events, "event_id", keys)
     query = (
         collapsed.writeStream.outputMode("update")
-        .foreachBatch(store_batch(log_path))
+        .foreachBatch(log_and_build(log_path, trades_path, keys))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
@@ -52,9 +70,8 @@ def run_episode_stream(events: DataFrame, log_path: str, checkpoint_path: str, k
     query.awaitTermination()
 
 
-def trades_from_episode_log(spark: SparkSession, log_path: str, keys: Sequence[str] = EPISODE_KEYS) -> DataFrame:
-    """The trade table from the episode log, every trade-table column kept."""
-    episodes = latest_per_key(spark.read.parquet(log_path), keys)
+def trades_of_episodes(episodes: DataFrame) -> DataFrame:
+    """The trade table from collapsed episodes, every trade-table column kept."""
     columns = [f.name for f in STAGE_SIGNALS_SCHEMA.fields if f.name != "event_id"]
     trades = label_collapsed(episodes, columns).filter(F.col("Target_Profit").isNotNull())
     deduped = drop_listed(first_per_key(trades, ["Ticker", "Detect_Date"], "row_order"))
@@ -64,9 +81,11 @@ def trades_from_episode_log(spark: SparkSession, log_path: str, keys: Sequence[s
 def stream_trade_build(spark: SparkSession, folder: str, file_pattern: str, output_dir: str) -> DataFrame:
     """Run the stream over the matching files of ``folder`` and return the trade table it has built.
 
-    ``output_dir`` holds the checkpoint and the episode log; running again
-    with the same folder resumes from the last committed batch.
+    ``output_dir`` holds the checkpoint, the episode log and the trade table
+    (``trades``); running again with the same folder resumes from the last
+    committed batch.
     """
     events = read_event_stream(spark, folder, file_pattern)
-    run_episode_stream(events, f"{output_dir}/episodes", f"{output_dir}/checkpoint")
-    return trades_from_episode_log(spark, f"{output_dir}/episodes")
+    trades_path = f"{output_dir}/trades"
+    run_episode_stream(events, f"{output_dir}/episodes", trades_path, f"{output_dir}/checkpoint")
+    return spark.read.parquet(trades_path)
