@@ -87,9 +87,18 @@ def _class(letter: str) -> int:
     return ord(letter) - 96 if "a" <= letter <= "z" else _GAP if letter == " " else _OTHER
 
 
+def _spelled(chain: tuple) -> str:
+    letters = []
+    while chain:
+        letter, chain = chain
+        letters.append(letter)
+    return "".join(reversed(letters))
+
+
 def restore(word: str, costs: np.ndarray) -> str:
     """The likeliest plain spelling of a lower-case word, or of spaced-out letters."""
-    paths: dict[tuple[int, int, int], tuple[float, str]] = {(0, 0, 0): (0.0, "")}
+    # A path's letters are a chain from its last letter to its first, so a step costs the same in long runs.
+    paths: dict[tuple[int, int, int], tuple[float, tuple]] = {(0, 0, 0): (0.0, ())}
     for at, letter in enumerate(word):
         choices = [(letter, 0.0)] if letter.isalpha() else [(c, SWAP_COST / 2) for c in LOOK_ALIKES.get(letter, "")]
         if letter.isdigit() or not choices and letter not in _MARKS and letter != " ":
@@ -98,7 +107,7 @@ def restore(word: str, costs: np.ndarray) -> str:
             choices = [("", 0.0), (" ", DROP_COST)]
         elif at and word[at - 1] == letter:
             choices.append(("", DROP_COST))
-        new: dict[tuple[int, int, int], tuple[float, str]] = {}
+        new: dict[tuple[int, int, int], tuple[float, tuple]] = {}
         for context, (cost, out) in paths.items():
             for c, extra in choices:
                 if c:
@@ -107,9 +116,9 @@ def restore(word: str, costs: np.ndarray) -> str:
                 else:
                     after, total = context, cost + extra
                 if after not in new or total < new[after][0]:
-                    new[after] = (total, out + c)
+                    new[after] = (total, (c, out) if c else out)
         paths = new
-    return min((cost + float(costs[(*context, _GAP)]), out) for context, (cost, out) in paths.items())[1]
+    return min((cost + float(costs[(*context, _GAP)]), _spelled(out)) for context, (cost, out) in paths.items())[1]
 
 
 def plain_words(word: str, costs: np.ndarray) -> list[str]:
@@ -117,7 +126,7 @@ def plain_words(word: str, costs: np.ndarray) -> list[str]:
     word = word.lower()
     bare = word.strip(_EDGES)
     if _SWAPPED.search(word) or _DRAWN_OUT.search(bare) or _MARKED.match(bare) or " " in bare:
-        return restore(word.strip(".,;:?\"'()[]{}<>#%&"), costs)[:200].split()
+        return restore(word.strip(".,;:?\"'()[]{}<>#%&"), costs).split()
     return [bare]
 
 
