@@ -28,7 +28,9 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 KINDS = ["assign", "access", "hex", "random"]
 
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+#: Equals signs belong to a candidate only as padding at its end, and count towards its 20 characters.
+_SYMBOL, _PADDING = "[A-Za-z0-9+/_-]", "={1,6}(?![A-Za-z0-9+/_=-])"
+CANDIDATE = f"{_SYMBOL}{{20,}}(?:{_PADDING})?|(?=[A-Za-z0-9+/_=-]{{20}}){_SYMBOL}{{18,19}}{_PADDING}"
 #: Encodings from the narrowest alphabet to the widest, in alphabet order.
 ALPHABETS = {
     "hex": "0123456789abcdef",
@@ -112,13 +114,19 @@ def _randomness(value: Column, alphabet: Column) -> Column:
 def _tested(found: Column) -> Column:
     """Strings with letters and digits, with their class of lengths and p-value."""
 
+    def tenths(value: Column, alphabet: Column) -> Column:
+        p = F.greatest(_randomness(value, alphabet), F.lit(1e-300))
+        # Without an alphabet there is no p-value; least() and greatest() would pass over the null.
+        return F.when(alphabet.isNotNull(), F.least(F.lit(FINEST), F.floor(-10 * F.log10(p))).cast("int"))
+
     def one(m: Column) -> Column:
-        value = m["value"]
-        fits = [F.when(F.translate(value, a, "") == "", F.lit(a)) for a in ALPHABETS.values()]
-        p = let(F.coalesce(*fits), lambda alphabet: _randomness(value, alphabet))
-        size = sum([(F.length(value) >= n).cast("int") for n in LENGTHS], F.lit(0))
-        fine = F.least(F.lit(FINEST), F.floor(-10 * F.log10(F.greatest(p, F.lit(1e-300))))).cast("int")
-        return F.struct(m["start"].alias("start"), m["end"].alias("end"), size.alias("size"), fine.alias("p10"))
+        def parts(value: Column) -> Column:
+            fits = [F.when(F.translate(value, a, "") == "", F.lit(a)) for a in ALPHABETS.values()]
+            fine = let(F.coalesce(*fits), lambda alphabet: tenths(value, alphabet))
+            size = sum([(F.length(value) >= n).cast("int") for n in LENGTHS], F.lit(0))
+            return F.struct(m["start"].alias("start"), m["end"].alias("end"), size.alias("size"), fine.alias("p10"))
+
+        return let(F.rtrim(m["value"], F.lit("=")), parts)
 
     mixed = F.filter(found, lambda m: F.rlike(m["value"], F.lit("[0-9]")) & F.rlike(m["value"], F.lit("[A-Za-z]")))
     return F.filter(F.transform(mixed, one), lambda m: m["p10"].isNotNull())
