@@ -1,15 +1,20 @@
 """Find licence notices by word bigrams in common with known notices.
 
-Each line and each paragraph of a text is compared with every template of
-about its length. The Dice coefficient of two bigram sets is twice the shared
+Each line, paragraph and sentence of a text is compared with every template of
+about its length. So is each run of as many words as a template has that starts
+at one of its bigrams, which finds notices in the middle of other words. The Dice coefficient of two bigram sets is twice the shared
 bigrams over the sum of both sizes. It cannot reach the threshold if one set
 is much larger than the other, so the sizes alone rule out most pairs.
+
+A match also holds a fixed share of its template's bigrams. It can't miss all
+of a large enough choice of them, so texts without any of these are passed over.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,14 +63,26 @@ def _bigrams(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
-def _template_column(templates: Mapping[str, Sequence[str]]) -> Column:
-    return F.array(
-        *[
-            F.struct(F.lit(name).alias("licence"), F.array(*map(F.lit, _bigrams(notice))).alias("bigrams"))
-            for name, notices in templates.items()
-            for notice in notices
-        ]
-    )
+def _needed(bigrams: Sequence[str], min_dice: float) -> list[str]:
+    """Bigrams of a template of which every match holds one; long ones, as they are rare."""
+    shared = math.ceil(min_dice / (2 - min_dice) * len(bigrams) - 1e-9)
+    return sorted(bigrams, key=lambda b: (-len(b), b))[: len(bigrams) - shared + 1]
+
+
+def _template_column(templates: Mapping[str, Sequence[str]], min_dice: float) -> Column:
+    def one(name: str, notice: str) -> Column:
+        bigrams = _bigrams(notice)
+        return F.struct(
+            F.lit(name).alias("licence"),
+            F.array(*map(F.lit, bigrams)).alias("bigrams"),
+            F.array(*map(F.lit, _needed(bigrams, min_dice))).alias("needed"),
+            F.lit(len(re.sub(r"[\W_]+", " ", notice).split())).alias("words"),
+        )
+
+    return F.array(*[one(name, notice) for name, notices in templates.items() for notice in notices])
+
+
+_MATCHES = "array<struct<unit:string,place:int,notice:string,first:int,last:int,best:struct<dice:double,licence:string>>>"
 
 
 def find_licences(
@@ -75,56 +92,136 @@ def find_licences(
     min_dice: float = 0.8,
     carry: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per line or paragraph that matches a template, with the best match.
-
-    Returns the input row as ``doc``, ``unit`` (``line`` or ``paragraph``),
-    ``place`` (its number from 0), ``notice`` (its words in lower case),
-    ``licence`` and ``dice``. Equal scores go to the name that sorts last.
-    Paragraphs stand between blank lines; one of a single line counts as a line
-    only. Null texts and units of fewer than two words match nothing.
+    """One row per piece of text that matches a template, with the best match.
+
+    Returns the input row as ``doc``, ``unit`` (``line``, ``paragraph``,
+    ``sentence`` or ``words``), ``place`` (its number from 0; for ``words``, that
+    of the first word), ``notice`` (its words in lower case), ``licence`` and
+    ``dice``. Equal scores go to the name that sorts last. Paragraphs stand
+    between blank lines; one of a single line counts as a line only. Sentences
+    and words inside a larger match of the same licence are left out, and runs of
+    words never overlap. Null texts and units of fewer than two words match nothing.
     """
-    sizes = [len(_bigrams(n)) for notices in templates.values() for n in notices]
+    known = [_bigrams(n) for notices in templates.values() for n in notices]
     # Dice >= d needs sizes within a factor of (2 - d) / d.
     ratio = (2 - min_dice) / min_dice
-    fewest, most = min(sizes) / ratio, max(sizes) * ratio
+    fewest, most = min(map(len, known)) / ratio, max(map(len, known)) * ratio
+    needed = sorted({b for bigrams in known for b in _needed(bigrams, min_dice)})
+    table = _template_column(templates, min_dice)
 
-    table = _template_column(templates)
+    def dice(bigrams: Column, t: Column) -> Column:
+        return 2 * F.size(F.array_intersect(bigrams, t["bigrams"])) / (F.size(bigrams) + F.size(t["bigrams"]))
 
     def best_match(bigrams: Column) -> Column:
         n = F.size(bigrams)
         likely = F.filter(table, lambda t: F.size(t["bigrams"]).between(n / ratio, n * ratio))
-        scored = F.transform(
-            likely,
-            lambda t: F.struct(
-                (2 * F.size(F.array_intersect(bigrams, t["bigrams"])) / (n + F.size(t["bigrams"]))).alias("dice"),
-                t["licence"].alias("licence"),
-            ),
-        )
+        scored = F.transform(likely, lambda t: F.struct(dice(bigrams, t).alias("dice"), t["licence"].alias("licence")))
         return F.when(n.between(fewest, most), F.array_max(scored))
 
-    def bigrams_of(notice: Column) -> Column:
-        def pairs(words: Column) -> Column:
-            rest = F.size(words) - 1
-            return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), rest), F.slice(words, F.lit(2), rest), lambda a, b: F.concat_ws(" ", a, b)))
+    def pairs(words: Column) -> Column:
+        rest = F.greatest(F.size(words) - 1, F.lit(0))
+        return F.zip_with(F.slice(words, F.lit(1), rest), F.slice(words, F.lit(2), rest), lambda a, b: F.concat_ws(" ", a, b))
+
+    def matched(unit: str, pieces: Column, tested: Callable[[Column], Column] = lambda u: u) -> Column:
+        """Matches among consecutive pieces of the text, with the numbers of their first and last words."""
+
+        def in_pieces(pieces: Column) -> Column:
+            def one(piece: Column, place: Column) -> Column:
+                def scored(notice: Column) -> Column:
+                    # A unit has at least as many letters as its words, and no more bigrams than letters.
+                    bigrams = F.array_distinct(let(F.split(notice, " "), pairs))
+                    score = F.when(F.length(notice) > fewest, let(bigrams, best_match))
+                    return F.struct(F.lit(unit).alias("unit"), place.alias("place"), notice.alias("notice"), score.alias("best"))
+
+                return let(tested(piece), scored)
+
+            def located(sizes: Column) -> Column:
+                def with_words(m: Column) -> Column:
+                    first = F.aggregate(F.slice(sizes, F.lit(1), m["place"]), F.lit(0), lambda total, n: total + n)
+                    last = first + F.get(sizes, m["place"]) - 1
+                    return F.struct(m["unit"], m["place"], m["notice"], first.alias("first"), last.alias("last"), m["best"])
+
+                return F.transform(F.filter(F.transform(pieces, one), lambda m: m["best"]["dice"] >= min_dice), with_words)
+
+            return let(F.transform(pieces, lambda u: F.size(F.regexp_extract_all(u, F.lit(r"[^ \n]+"), F.lit(0)))), located)
+
+        return let(pieces, in_pieces).cast(_MATCHES)
+
+    def runs(words: Column, bigrams: Column) -> Column:
+        """Runs of a template's number of words that match it, the best of those that overlap."""
+
+        def of_template(t: Column, places: Column) -> Column:
+            sure = F.filter(places, lambda i: F.array_contains(t["needed"], F.get(bigrams, i)))
+
+            def near(sure: Column) -> Column:
+                starts = F.filter(
+                    places,
+                    lambda i: F.exists(sure, lambda p: p.between(i, i + t["words"] - 2)) & F.array_contains(t["bigrams"], F.get(bigrams, i)),
+                )
+                return F.transform(
+                    starts,
+                    lambda i: F.struct(
+                        dice(F.array_distinct(F.slice(bigrams, i + 1, t["words"] - 1)), t).alias("dice"),
+                        t["words"].alias("words"),
+                        (-i).alias("before"),
+                        t["licence"].alias("licence"),
+                    ),
+                )
+
+            return F.filter(let(sure, near), lambda m: m["dice"] >= min_dice)
+
+        def row(m: Column) -> Column:
+            first, last = -m["before"], F.least(m["words"] - m["before"], F.size(words)) - 1
+            notice = F.array_join(F.slice(words, first + 1, m["words"]), " ")
+            return F.struct(F.lit("words"), first, notice, first, last, F.struct(m["dice"], m["licence"]))
+
+        def apart(kept: Column, m: Column) -> Column:
+            clash = F.exists(kept, lambda k: (k["first"] <= m["last"]) & (m["first"] <= k["last"]))
+            return F.when(clash, kept).otherwise(F.array_append(kept, m))
+
+        every = sorted({b for bigrams in known for b in bigrams})
+        places = F.filter(F.sequence(F.lit(0), F.size(bigrams) - 1), lambda i: F.get(bigrams, i).isin(every))
+        found = let(places, lambda places: F.flatten(F.transform(table, lambda t: of_template(t, places))))
+        ranked = F.transform(F.sort_array(found, asc=False), row).cast(_MATCHES)
+        return F.aggregate(ranked, F.array().cast(_MATCHES), apart)
+
+    def with_smaller(larger: Column, smaller: Column) -> Column:
+        def fresh(larger: Column) -> Column:
+            def inside(m: Column, k: Column) -> Column:
+                return (k["first"] <= m["first"]) & (m["last"] <= k["last"]) & (k["best"]["licence"] == m["best"]["licence"])
+
+            return F.concat(larger, F.filter(smaller, lambda m: ~F.exists(larger, lambda k: inside(m, k))))
+
+        return let(larger, fresh)
+
+    def plain(value: Column) -> Column:
+        return F.regexp_replace(value, r"[^\p{L}\p{N}\n]+", " ")
+
+    def all_matches(low: Column, clean: Column, words: Column, bigrams: Column) -> Column:
+        def joined(u: Column) -> Column:
+            return F.trim(F.regexp_replace(u, r"\s+", " "))
+
+        lines = F.transform(F.split(clean, "\n"), lambda u: F.trim(u))
+        blocks = F.split(clean, r"\n\s*\n")
+        sentences = F.transform(F.split(low, r"[.!?]+\s+|\n\s*\n"), lambda u: joined(plain(u)))
+        of_lines = F.concat(
+            matched("line", lines),
+            matched("paragraph", blocks, lambda u: F.when(F.contains(F.trim(u, F.lit(" \n")), F.lit("\n")), joined(u)).otherwise("")),
+        )
+        return with_smaller(with_smaller(of_lines, matched("sentence", sentences)), runs(words, bigrams))
 
-        return let(F.split(notice, " "), pairs)
+    def in_text(low: Column) -> Column:
+        def in_clean(clean: Column) -> Column:
+            def in_words(words: Column) -> Column:
+                def in_bigrams(bigrams: Column) -> Column:
+                    likely = F.exists(bigrams, lambda b: b.isin(needed))
+                    return F.when(likely, all_matches(low, clean, words, bigrams))
 
-    def matched(unit: str, pieces: Column) -> Column:
-        def one(notice: Column, place: Column) -> Column:
-            # A unit has at least as many letters as its words, and no more bigrams than letters.
-            score = F.when(F.length(notice) > fewest, let(bigrams_of(notice), best_match))
-            return F.struct(F.lit(unit).alias("unit"), place.alias("place"), notice.alias("notice"), score.alias("best"))
+                return let(pairs(words), in_bigrams)
 
-        return F.filter(F.transform(pieces, one), lambda m: m["best"]["dice"] >= min_dice)
+            return let(F.split(F.trim(clean, F.lit(" \n")), r"[ \n]+"), in_words)
 
-    def all_matches(plain: Column) -> Column:
-        lines = F.transform(F.split(plain, "\n"), lambda u: F.trim(u))
-        blocks = F.transform(
-            F.split(plain, r"\n\s*\n"),
-            lambda u: F.when(F.contains(F.trim(u, F.lit(" \n")), F.lit("\n")), F.trim(F.regexp_replace(u, r"\s+", " "))).otherwise(""),
-        )
-        return F.concat(matched("line", lines), matched("paragraph", blocks))
+        return let(plain(low), in_clean)
 
-    plain = F.regexp_replace(F.lower(F.coalesce(docs[text], F.lit(""))), r"[^\p{L}\p{N}\n]+", " ")
-    found = whole_rows(docs, carry, found=let(plain, all_matches)).select("doc", F.inline_outer("found"))
+    found = whole_rows(docs, carry, found=let(F.lower(F.coalesce(docs[text], F.lit(""))), in_text)).select("doc", F.inline_outer("found"))
     return found.filter(F.col("best").isNotNull()).select("doc", "unit", "place", "notice", "best.licence", "best.dice")
