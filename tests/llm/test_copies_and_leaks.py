@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 import xxhash
@@ -96,3 +97,32 @@ def test_leaks_are_found_and_other_documents_stay(spark, make_docs, prose):
     left = without_leaks(docs, leaks)
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {2, 3, 4, 5}
     assert find_leaks(docs.filter(F.lit(False)), items).count() == 0
+
+
+def test_long_items_leak_only_as_a_whole(spark, make_docs, prose):
+    item = prose(125)
+    words = prose(400).split()
+    repeated = words[:200] + words[:200]
+    edited = [w for i, w in enumerate(repeated) if i not in (70, 290)]
+    texts = [
+        prose(40) + " " + " ".join(item.split()[-5:]) + " " + prose(40),
+        " ".join(item.split()[:70]) + " " + prose(80),
+        prose(30) + " " + item,
+        prose(25) + " " + " ".join(edited) + " " + prose(9),
+        " ".join(words[:200]),
+    ]
+    items = spark.createDataFrame([(1, item), (2, " ".join(repeated))], "item_id int, text string")
+    found = {(r.key, r.item): (r.start, r.similarity) for r in find_leaks(make_docs(texts), items).collect()}
+    assert found.keys() == {(2, 1), (3, 2)}
+    assert found[2, 1] == (30, 1.0)
+
+    def shingles(words):
+        return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+    def similarity(start):
+        a, b = shingles(texts[3].split()[start : start + 400]), shingles(repeated)
+        return (a & b).total() / (a | b).total()
+
+    known = shingles(repeated)
+    best = max((i for i in range(len(texts[3].split()) - 4) if tuple(texts[3].split()[i : i + 5]) in known), key=similarity)
+    assert found[3, 2] == (best, pytest.approx(similarity(best)))

@@ -12,6 +12,11 @@ enough to start windows at shingles of items of their size, and to let them
 run over the end of the document. A shuffle-free pass over all documents finds
 those places.
 
+Long items are cut into parts of nearly equal size, which only find candidates.
+Some part of a leaked item is at least about as similar as ``part_similarity``
+says. The whole item is then compared with every window of its length in the
+documents found.
+
 Everything runs as DataFrame expressions. A fingerprint's 64 bit counters are
 eight packed integers with eight one-byte lanes each, so that one addition
 counts eight bits.
@@ -22,7 +27,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.llm.tables import let, written
@@ -93,14 +98,20 @@ def _byte_index(items: DataFrame) -> DataFrame:
 
 
 def item_windows(items: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
-    """Each item's shingles and fingerprint; long items are cut into parts of up to ``LONGEST`` shingles.
+    """Each item's shingles and fingerprint; long items are cut into ``parts`` of nearly equal size.
 
+    No part has more than ``LONGEST`` shingles.
     Items with fewer than five words are too common to tell a leak, and are left out.
     """
     hashed = shingle_hashes(items, text, F.col(item).alias("item"))
-    starts = F.sequence(F.lit(0), F.size("hashes") - 1, F.lit(LONGEST))
-    parts = hashed.filter(F.size("hashes") > 0).select("item", "hashes", F.posexplode(starts).alias("part", "start"))
-    parts = parts.select("item", "part", F.slice("hashes", F.col("start") + 1, F.lit(LONGEST)).alias("shingles"))
+    hashed = hashed.filter(F.size("hashes") > 0).withColumn("parts", F.ceil(F.size("hashes") / LONGEST).cast("int"))
+    parts = hashed.select("item", "hashes", "parts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+
+    def cut(part: Column) -> Column:
+        return F.floor(part * F.size("hashes") / F.col("parts")).cast("int")
+
+    shingles = F.slice("hashes", cut(F.col("part")) + 1, cut(F.col("part") + 1) - cut(F.col("part")))
+    parts = parts.select("item", "part", "parts", shingles.alias("shingles"))
     return parts.withColumn("size", F.size("shingles")).withColumn("print", simhash(F.col("shingles")))
 
 
@@ -116,6 +127,54 @@ def weighted_similarity(a: Column, b: Column) -> Column:
     return let(F.when(plain, F.size(common)).otherwise(repeated), lambda n: n / (F.size(a) + F.size(b) - n))
 
 
+def part_similarity(whole: float) -> float:
+    """Least similarity of the best part of an item whose similarity as a whole is ``whole``.
+
+    Item and window differ in a share of 2 (1 - whole) / (1 + whole) of the
+    item's shingles, and some part has no more than its share of them.
+    """
+    return (3 * whole - 1) / (3 - whole)
+
+
+def _whole_item_leaks(docs: DataFrame, parts: DataFrame, suspects: DataFrame, min_similarity: float) -> DataFrame:
+    """The best window as long as the whole item, for each document and item of ``suspects``.
+
+    ``docs`` has ``key``, ``text_hash`` and ``text``. An occurrence of a shingle
+    adds to a window if the window holds fewer earlier ones than the item holds
+    in all. So it adds to one unbroken range of window starts, and a running sum
+    over the ends of these ranges counts every window's shared shingles.
+    """
+    pair = ["key", "text_hash", "item"]
+    shingles = parts.select("item", F.explode("shingles").alias("hash"))
+    wanted = shingles.groupBy("item", "hash").agg(F.count(F.lit(1)).alias("times"))
+    wanted = wanted.join(shingles.groupBy("item").agg(F.count(F.lit(1)).alias("size")), "item")
+
+    same = F.col("d.text_hash").eqNullSafe(F.col("s.text_hash")) & F.col("d.key").eqNullSafe(F.col("s.key"))
+    texts = docs.alias("d").join(suspects.alias("s"), same).select("d.*", "s.item", "s.part").dropDuplicates(pair)
+    hashed = shingle_hashes(texts, "text", *map(F.col, [*pair, "part"]))
+    places = hashed.select(*pair, "part", F.size("hashes").alias("length"), F.posexplode("hashes").alias("at", "hash"))
+    each = places.join(wanted, ["item", "hash"]).groupBy(*pair, "part", "length", "size", "times", "hash")
+    each = each.agg(F.sort_array(F.collect_list("at")).alias("all"))
+
+    def ends(at: Column, i: Column) -> Column:
+        times = F.col("times").cast("int")
+        earlier = F.when(i >= times, F.get("all", i - times)).otherwise(-1)
+        first = F.greatest(earlier + 1, at - F.col("size") + 1, F.lit(0)).cast("int")
+        steps = [(first, 1, False), (at, 0, True), (at + 1, -1, False)]
+        return F.array(*[F.struct(a.alias("start"), F.lit(n).alias("step"), F.lit(s).alias("begins")) for a, n, s in steps])
+
+    steps = each.select(*pair, "part", "length", "size", F.inline(F.flatten(F.transform("all", ends))))
+    shared = F.sum("step").over(Window.partitionBy(*pair).orderBy("start"))
+    windows = steps.withColumn("shared", shared).filter("begins")
+    held = F.least(F.col("size"), F.col("length") - F.col("start"))
+    windows = windows.withColumn("similarity", F.col("shared") / (held + F.col("size") - F.col("shared")))
+    return windows.filter(F.col("similarity") >= min_similarity).groupBy(*pair, "part").agg(_best_window())
+
+
+def _best_window() -> Column:
+    return F.max_by(F.struct("start", "similarity"), F.struct("similarity", -F.col("start"))).alias("best")
+
+
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -125,10 +184,11 @@ def find_leaks(
     item_text: str = "text",
     min_similarity: float = 0.8,
 ) -> DataFrame:
-    """One row per document, item and part of a long item that leaked, with its best window.
+    """One row per document and item that leaked, with its best window.
 
-    Returns ``key`` and ``text_hash`` of the document, ``item``, ``part``,
-    ``start`` (in words) and ``similarity``. Rows that repeat another's key and
+    Returns ``key`` and ``text_hash`` of the document, ``item``, ``part`` (the
+    first part of a long item that pointed to the document, else 0), ``start``
+    (in words) and ``similarity`` of the whole item. Rows that repeat another's key and
     text add nothing. Null texts leak nothing; a null key is a key like others.
     """
     parts = written(item_windows(items, item, item_text), "leak-items")
@@ -153,11 +213,19 @@ def find_leaks(
     bytes_ = F.array(*[F.struct(F.lit(p).alias("place"), _byte(F.col("window_print"), p).alias("value")) for p in range(8)])
     near = windows.select("*", F.inline(bytes_)).join(_byte_index(parts), ["size", "place", "value"])
     near = near.filter(F.bit_count(F.col("print").bitwiseXOR(F.col("window_print"))) <= RADIUS)
-    pairs = near.join(parts.select("item", "part", "shingles"), ["item", "part"])
+    pairs = near.join(parts.select("item", "part", "parts", "shingles"), ["item", "part"])
     pairs = pairs.withColumn("similarity", weighted_similarity(F.col("window"), F.col("shingles")))
-    best = F.max_by(F.struct("start", "similarity"), F.struct("similarity", -F.col("start"))).alias("best")
-    found = pairs.filter(F.col("similarity") >= min_similarity).groupBy("key", "text_hash", "item", "part").agg(best)
-    return found.select("key", "text_hash", "item", "part", "best.*")
+    least = F.when(F.col("parts") == 1, min_similarity).otherwise(part_similarity(min_similarity))
+    found = pairs.filter(F.col("similarity") >= least).groupBy("key", "text_hash", "item", "part", "parts").agg(_best_window())
+    columns = ["key", "text_hash", "item", "part", "best.*"]
+    long = parts.filter("parts > 1")
+    if long.isEmpty():
+        return found.select(*columns)
+
+    found = written(found, "leak-parts")
+    hinted = found.filter("parts > 1").groupBy("key", "text_hash", "item").agg(F.min("part").alias("part"))
+    whole = _whole_item_leaks(docs.select(*ident, F.col(text).alias("text")), long, hinted, min_similarity)
+    return found.filter("parts = 1").select(*columns).unionByName(whole.select(*columns))
 
 
 def without_leaks(docs: DataFrame, leaks: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
