@@ -1,11 +1,13 @@
 """Find credentials: known shapes, and strings that pass tests of randomness.
 
 Three patterns find assignments, access keys and long hexadecimal runs. Other
-long strings that mix letters and digits are tested as what they seem to
-encode (hexadecimal, base 32, letters and digits, or base 64). A generated
+long strings that mix letters and digits, or capitals and small letters, are
+tested as what they seem to encode (hexadecimal, base 32, letters and digits,
+letters, or base 64). A generated
 secret uses its alphabet evenly and without order. Three tests look for the
 opposite: a chi-squared test of symbol counts, a runs test around the middle
-of the alphabet, and a test of the correlation between neighbours.
+of the alphabet, and a test of the correlation between neighbours. In strings of
+letters only, the second test compares the numbers of capitals and small letters.
 
 Every string starts out as a secret, and the tests can show it to be readable.
 Benjamini-Hochberg thresholds, one per class of lengths because short strings
@@ -36,6 +38,7 @@ ALPHABETS = {
     "hex": "0123456789abcdef",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "lower": "0123456789abcdefghijklmnopqrstuvwxyz",
+    "letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
 }
 #: Lower ends of the classes of lengths.
@@ -96,7 +99,9 @@ def _randomness(value: Column, alphabet: Column) -> Column:
         changes = (2 * n - F.length(F.replace(sides, F.lit("01"), F.lit(""))) - F.length(F.replace(sides, F.lit("10"), F.lit("")))) / 2
         twice = 2.0 * high * (n - high)
         spread = F.sqrt(F.greatest(twice * (twice - n) / (n * n * (n - 1.0)), F.lit(1e-9)))
-        return F.when(twice == 0, 0.0).otherwise(F.abs(changes - twice / n) / spread)
+        order = F.when(twice == 0, 0.0).otherwise(F.abs(changes - twice / n) / spread)
+        # Joined words have few capitals, which shows more than the order of capitals and small letters.
+        return F.when(alphabet == ALPHABETS["letters"], F.abs(2 * high - n) / F.sqrt(n)).otherwise(order)
 
     low = F.floor(k / 2).cast("int")
     halves = F.concat(F.repeat(F.lit("0"), low), F.repeat(F.lit("1"), k - low))
@@ -112,7 +117,7 @@ def _randomness(value: Column, alphabet: Column) -> Column:
 
 
 def _tested(found: Column) -> Column:
-    """Strings with letters and digits, with their class of lengths and p-value."""
+    """Strings with letters and digits, or with capitals after small letters, with their class of lengths and p-value."""
 
     def tenths(value: Column, alphabet: Column) -> Column:
         p = F.greatest(_randomness(value, alphabet), F.lit(1e-300))
@@ -128,7 +133,11 @@ def _tested(found: Column) -> Column:
 
         return let(F.rtrim(m["value"], F.lit("=")), parts)
 
-    mixed = F.filter(found, lambda m: F.rlike(m["value"], F.lit("[0-9]")) & F.rlike(m["value"], F.lit("[A-Za-z]")))
+    def is_mixed(m: Column) -> Column:
+        value = m["value"]
+        return F.rlike(value, F.lit("[a-z][A-Z]")) | F.rlike(value, F.lit("[0-9]")) & F.rlike(value, F.lit("[A-Za-z]"))
+
+    mixed = F.filter(found, is_mixed)
     return F.filter(F.transform(mixed, one), lambda m: m["p10"].isNotNull())
 
 
