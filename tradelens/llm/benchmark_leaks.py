@@ -3,14 +3,14 @@
 A document leaks an item if some window of its words, as long as the item,
 shares at least the given similarity of five-word shingles with it, counted
 with repeats. Windows and items get SimHash fingerprints. A multi-index over
-their eight bytes finds every item fingerprint within the search radius of a
-window's, and the exact similarity then decides.
+five blocks of their bits finds every item fingerprint within the search radius
+of a window's, and the exact similarity then decides.
 
 Only windows that can win are fingerprinted. If a window's first shingle is
 not in the item, the window one word later is at least as similar; so it is
 enough to start windows at shingles of items of their size, and to let them
-run over the end of the document. A shuffle-free pass over all documents finds
-those places.
+run over the end of the document. One pass over all documents cuts them out,
+behind a filter of fixed size, so no text is shuffled.
 
 Long items are cut into parts of nearly equal size, which only find candidates.
 Some part of a leaked item is at least about as similar as ``part_similarity``
@@ -30,16 +30,18 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelens.llm.membership import likely_members, member_filter, unlikely_members
 from tradelens.llm.tables import let, written
 
 SHINGLE_WORDS = 5
 #: Longest window in shingles, so that no one-byte counter overflows.
 LONGEST = 120
-#: Flipped bits per index byte. Eight bytes with at most two each cover every
-#: pair of fingerprints up to 23 bits apart: were all bytes further off, the
-#: distance would be at least 24.
-BYTE_FLIPS = 2
-RADIUS = 8 * (BYTE_FLIPS + 1) - 1
+#: First bits of the index's blocks, and the end.
+BLOCKS = (0, 13, 26, 39, 52, 64)
+#: Flipped bits per block. They cover every pair of fingerprints up to 14 bits
+#: apart: were all blocks further off, the distance would be at least 15.
+FLIPS = 2
+RADIUS = (len(BLOCKS) - 1) * (FLIPS + 1) - 1
 
 
 def shingle_hashes(table: DataFrame, text: str, *carry: Column) -> DataFrame:
@@ -84,17 +86,29 @@ def simhash(hashes: Column) -> Column:
     return let(hashes, of)
 
 
-def _byte(print_: Column, place: int) -> Column:
-    return F.shiftrightunsigned(print_, 8 * place).bitwiseAND(F.lit(255))
+def _blocks(print_: Column) -> Column:
+    """The fingerprint's blocks as structs of ``place`` and ``value``."""
+    values = [F.shiftrightunsigned(print_, a).bitwiseAND(F.lit((1 << b - a) - 1)) for a, b in zip(BLOCKS, BLOCKS[1:])]
+    return F.array(*[F.struct(F.lit(p).alias("place"), v.alias("value")) for p, v in enumerate(values)])
 
 
-def _byte_index(items: DataFrame) -> DataFrame:
-    """Each item under every value that its fingerprint's bytes take with up to two bits flipped."""
-    flips = [sum(1 << b for b in bits) for k in range(BYTE_FLIPS + 1) for bits in combinations(range(8), k)]
-    places = F.array(*[F.struct(F.lit(p).alias("place"), _byte(F.col("print"), p).alias("own")) for p in range(8)])
-    values = items.select("item", "part", "size", "print", F.inline(places))
-    flipped = values.withColumn("flip", F.explode(F.array(*[F.lit(f).cast("long") for f in flips])))
-    return flipped.select("item", "part", "size", "print", "place", F.col("own").bitwiseXOR(F.col("flip")).alias("value"))
+def _first_meeting(gap: Column) -> Column:
+    """The first block in which two fingerprints, whose differing bits are ``gap``, meet in the index."""
+    near = [F.bit_count(F.shiftrightunsigned(gap, a).bitwiseAND(F.lit((1 << b - a) - 1))) <= FLIPS for a, b in zip(BLOCKS, BLOCKS[1:])]
+    return F.array_position(F.array(*near), True) - 1
+
+
+def _block_index(items: DataFrame) -> DataFrame:
+    """Each item under every value that its fingerprint's blocks take with up to two bits flipped."""
+
+    def flips(width: int) -> Column:
+        values = [sum(1 << b for b in bits) for k in range(FLIPS + 1) for bits in combinations(range(width), k)]
+        return F.array(*[F.lit(v).cast("long") for v in values])
+
+    widths = F.array(*[flips(b - a) for a, b in zip(BLOCKS, BLOCKS[1:])])
+    each = items.select("item", "part", "size", "print", F.inline(_blocks(F.col("print"))))
+    each = each.withColumn("flip", F.explode(F.get(widths, F.col("place"))))
+    return each.select("item", "part", "size", "print", "place", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
 
 
 def item_windows(items: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
@@ -194,25 +208,20 @@ def find_leaks(
     parts = written(item_windows(items, item, item_text), "leak-items")
     starts = parts.select("size", F.explode("shingles").alias("hash")).distinct()
     starts = written(starts.groupBy("hash").agg(F.collect_set("size").alias("sizes")), "leak-starts")
+    known = written(member_filter(starts, "hash"), "leak-filter")
+    longest = parts.agg(F.coalesce(F.max("size"), F.lit(0))).first()[0]
 
     ident = [F.col(key).alias("key"), F.xxhash64(text).alias("text_hash")]
-    places = shingle_hashes(docs, text, *ident).select("key", "text_hash", F.posexplode_outer("hashes").alias("start", "hash"))
-    begun = places.join(starts, "hash").groupBy("key", "text_hash").agg(F.collect_set(F.struct("start", "sizes")).alias("begun"))
-    begun = written(begun, "leak-places")
-
-    suspects = docs.select(*ident, F.col(text).alias("text")).alias("d").join(
-        begun.alias("b"), F.col("d.text_hash").eqNullSafe(F.col("b.text_hash")) & F.col("d.key").eqNullSafe(F.col("b.key"))
-    )
-    hashed = shingle_hashes(suspects.select("d.*", "begun"), "text", F.col("key"), F.col("text_hash"), F.col("begun"))
-    windows = hashed.select("key", "text_hash", "hashes", F.explode("begun").alias("at"))
-    windows = windows.select(
-        "key", "text_hash", F.col("at.start").alias("start"), F.explode("at.sizes").alias("size"), "hashes"
-    ).select("key", "text_hash", "start", "size", F.slice("hashes", F.col("start") + 1, F.col("size")).alias("window"))
-    windows = written(windows.withColumn("window_print", simhash(F.col("window"))), "leak-windows")
-
-    bytes_ = F.array(*[F.struct(F.lit(p).alias("place"), _byte(F.col("window_print"), p).alias("value")) for p in range(8)])
-    near = windows.select("*", F.inline(bytes_)).join(_byte_index(parts), ["size", "place", "value"])
-    near = near.filter(F.bit_count(F.col("print").bitwiseXOR(F.col("window_print"))) <= RADIUS)
+    places = shingle_hashes(docs, text, *ident).select("key", "text_hash", "hashes", F.posexplode("hashes").alias("start", "hash"))
+    begun = likely_members(places, "hash", known)
+    begun = begun.select("key", "text_hash", "start", "hash", F.slice("hashes", F.col("start") + 1, F.lit(longest)).alias("ahead"))
+    windows = written(begun, "leak-places").join(starts, "hash").select("key", "text_hash", "start", "ahead", F.explode("sizes").alias("size"))
+    windows = windows.select("key", "text_hash", "start", "size", F.slice("ahead", F.lit(1), F.col("size")).alias("window"))
+    windows = windows.withColumn("window_print", simhash(F.col("window")))
+
+    near = windows.select("*", F.inline(_blocks(F.col("window_print")))).join(_block_index(parts), ["size", "place", "value"])
+    gap = F.col("print").bitwiseXOR(F.col("window_print"))
+    near = near.filter((F.bit_count(gap) <= RADIUS) & (_first_meeting(gap) == F.col("place")))
     pairs = near.join(parts.select("item", "part", "parts", "shingles"), ["item", "part"])
     pairs = pairs.withColumn("similarity", weighted_similarity(F.col("window"), F.col("shingles")))
     least = F.when(F.col("parts") == 1, min_similarity).otherwise(part_similarity(min_similarity))
@@ -224,12 +233,17 @@ def find_leaks(
 
     found = written(found, "leak-parts")
     hinted = found.filter("parts > 1").groupBy("key", "text_hash", "item").agg(F.min("part").alias("part"))
-    whole = _whole_item_leaks(docs.select(*ident, F.col(text).alias("text")), long, hinted, min_similarity)
+    hinted = written(hinted, "leak-hints")
+    hinted_docs = likely_members(docs.select(*ident, F.col(text).alias("text")), "text_hash", member_filter(hinted, "text_hash"))
+    whole = _whole_item_leaks(hinted_docs, long, hinted, min_similarity)
     return found.filter("parts = 1").select(*columns).unionByName(whole.select(*columns))
 
 
 def without_leaks(docs: DataFrame, leaks: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents in which no item was found, unchanged."""
     hit = written(leaks.select(F.col("key").alias("_leak_key"), F.col("text_hash").alias("_leak_hash")).distinct(), "leaks")
-    same = F.xxhash64(docs[text]).eqNullSafe(hit["_leak_hash"]) & docs[key].eqNullSafe(hit["_leak_key"])
-    return docs.join(hit, same, "left_anti")
+    known = written(member_filter(hit, "_leak_hash"), "leak-filter")
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(docs[text]).alias("_hash"))
+    same = (F.col("_hash") == hit["_leak_hash"]) & F.col(f"doc.{key}").eqNullSafe(hit["_leak_key"])
+    checked = likely_members(rows, "_hash", known).join(hit, same, "left_anti")
+    return unlikely_members(rows, "_hash", known).unionByName(checked).select("doc.*")

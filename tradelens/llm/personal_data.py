@@ -5,8 +5,9 @@ numbers without a country code: a character-level bidirectional LSTM whose
 scores go through a conditional random field. It is trained here, in numpy,
 on windows of text with labelled spans.
 
-A span always holds a digit or an at sign. Windows are therefore laid over the
-stretches around those, and the rest of a text can't change the result.
+A span always holds a digit or an at sign, which may be spelt as ``[at]``.
+Windows are therefore laid over the stretches around those, and the rest of a
+text can't change the result.
 Windows overlap by half, so every span up to half a window lies whole in one.
 Each window is decoded, and the best set of non-overlapping spans is chosen
 over the whole text.
@@ -29,7 +30,7 @@ from tradelens.llm.tables import whole_rows
 KINDS = ["email", "ip", "card", "phone"]
 WINDOW, STEP, MARGIN = 128, 64, 24
 #: Least characters and digits of a tagged span; an e-mail address needs an at sign instead.
-LIMITS = {"email": (6, 0), "ip": (7, 4), "card": (13, 13), "phone": (7, 7)}
+LIMITS = {"email": (6, 0), "ip": (7, 4), "card": (14, 14), "phone": (9, 9)}
 
 
 class Span(NamedTuple):
@@ -82,7 +83,10 @@ def plain_spans(text: str) -> list[Span]:
 
 # --- the tagger -------------------------------------------------------------
 
-_SHAPES = "@.-+() _%:/=\"'\n"
+_SHAPES = "@.-+() _%:/=\"'\n[]"
+#: What windows are laid around: digits and at signs.
+_MARKS = re.compile(r"[0-9@]+|[\[(]\x20?(?i:at)\x20?[\])]")
+_AT = re.compile(r"@|[\[(]\x20?(?i:at)\x20?[\])]")
 
 
 def _shape(code: int) -> int:
@@ -174,10 +178,11 @@ class Tagger:
             d_emit[t, rows, y[t]] -= 1
         d_emit /= n
         grads = {k: np.zeros_like(v) for k, v in self.p.items()}
+        one_class = np.eye(N_SHAPES, dtype=np.float32)
         for t in range(length - 1):
             pair = np.exp(alpha[t][:, :, None] + A + (emit[t + 1] + beta[t + 1])[:, None, :] - norm[:, None, None])
             grads["A"] += pair.sum(0) / n
-            np.add.at(grads["A"], (y[t], y[t + 1]), -1 / n)
+            grads["A"] -= np.bincount(y[t] * N_TAGS + y[t + 1], minlength=N_TAGS**2).reshape(N_TAGS, N_TAGS) / n
         grads["V"] = np.einsum("tnh,tnk->hk", both, d_emit)
         grads["b"] = d_emit.sum((0, 1))
         d_both = d_emit @ self.p["V"].T
@@ -192,15 +197,19 @@ class Tagger:
                     [d_cell * new * i * (1 - i), d_cell * earlier * f * (1 - f), d_state * squashed * o * (1 - o), d_cell * i * (1 - new**2)], 1
                 )
                 grads[f"U{d}"] += before.T @ d_gates
-                np.add.at(grads[f"W{d}"], x[:, t], d_gates)
+                grads[f"W{d}"] += one_class[x[:, t]].T @ d_gates
                 d_state, d_cell = d_gates @ U.T, d_cell * f
         return loss, grads
 
-    def train(self, x: np.ndarray, tags: np.ndarray, rounds: int = 8, batch: int = 64, rate: float = 0.01, seed: int = 7) -> float:
-        """Fit by Adam on rows of character classes and tags; returns the last round's mean loss."""
+    def train(self, x: np.ndarray, tags: np.ndarray, rounds: int = 10, batch: int = 64, rate: float = 0.01, seed: int = 7) -> float:
+        """Fit by Adam on rows of character classes and tags; returns the last round's mean loss.
+
+        Each round forgets the earlier gradients, which keeps it from settling on no tags at all.
+        """
         rng = np.random.default_rng(seed)
-        mean, square, step, loss = {k: 0.0 for k in self.p}, {k: 0.0 for k in self.p}, 0, 0.0
+        loss = 0.0
         for _ in range(rounds):
+            mean, square, step = {k: 0.0 for k in self.p}, {k: 0.0 for k in self.p}, 0
             order, losses = rng.permutation(len(x)), []
             for start in range(0, len(x), batch):
                 part = order[start : start + batch]
@@ -236,7 +245,7 @@ def window_starts(text: str) -> list[int]:
     """Starts of overlapping windows over the stretches around digits and at signs."""
     starts: list[int] = []
     covered = 0
-    for m in re.finditer(r"[0-9@]+", text):
+    for m in _MARKS.finditer(text):
         first, last = max(0, m.start() - MARGIN), m.end() + MARGIN
         if first > covered - MARGIN or not starts:
             starts.append(first)
@@ -274,7 +283,10 @@ def best_apart(found: list[tuple[float, Span]]) -> list[Span]:
 def _plausible(text: str, span: Span) -> bool:
     part = text[span.start : span.end]
     letters, digits = LIMITS[span.kind]
-    return len(part) >= letters and ("@" in part if span.kind == "email" else len(_DIGITS.findall(part)) >= digits)
+    found = "".join(_DIGITS.findall(part))
+    if span.kind == "email":
+        return len(part) >= letters and bool(_AT.search(part))
+    return len(part) >= letters and len(found) >= digits and (span.kind != "card" or luhn(found))
 
 
 def _whole_words(text: str, kind: str, start: int, end: int) -> Span:
@@ -311,74 +323,112 @@ def tagged_spans(texts: Sequence[str], tagger: Tagger, batch: int = 512) -> list
 
 
 def _disguised(kind: str, value: str, rng: np.random.Generator) -> str:
-    """Another common way to write a span: other separators, or no country code."""
-    choice = int(rng.integers(4))
+    """Another common way to write a span: other separators, spelt signs, or no country code."""
     digits = "".join(_DIGITS.findall(value))
-    if kind == "phone" and choice:
-        last = digits[-10:]
-        return [f"({last[:3]}) {last[3:6]}-{last[6:]}", f"{last[:3]}-{last[3:6]}-{last[6:]}", f"{last[:3]}.{last[3:6]}.{last[6:]}"][choice - 1]
-    if kind == "card" and choice:
-        return [" ", "-", "."][choice - 1].join(digits[i : i + 4] for i in range(0, len(digits), 4))
-    return value
+
+    def one_of(*forms: str) -> str:
+        return forms[int(rng.integers(len(forms)))]
+
+    if kind == "phone":
+        n = digits[-10:]
+        dashed = f"{n[:3]}-{n[3:6]}-{n[6:]}"
+        local = one_of(f"({n[:3]}) {n[3:6]}-{n[6:]}", dashed, dashed, f"{n[:3]}.{n[3:6]}.{n[6:]}", f"{n[:3]} {n[3:6]} {n[6:]}")
+        return one_of(value, local, local, f"0{n[:2]} {n[2:6]} {n[6:]}", f"0{n[:4]} {n[4:]}")
+    if kind == "card":
+        return one_of(value, *(sign.join(digits[i : i + 4] for i in range(0, len(digits), 4)) for sign in " -."))
+    if kind == "ip":
+        return one_of(value, value.replace(".", "[.]"), value.replace(".", " . "))
+    name, _, host = value.partition("@")
+    dot = one_of(".", "[dot]", " [dot] ", "(dot)", " (dot) ")
+    return one_of(value, name + one_of("[at]", " [at] ", "(at)", " (at) ", " @ ") + host.replace(".", dot))
+
+
+def _decoy(rng: np.random.Generator) -> str:
+    """A number that is no personal data: a date, a range of years, a price, a book number, a plain number."""
+    n = "".join(map(str, rng.integers(1, 10, 13)))
+    forms = (f"{n[:4]}-{n[4:6]}-{n[6:8]}", f"{n[:4]}-{n[4:8]}", f"{n[:2]},{n[2:5]}.{n[5:7]}", f"{n[:3]}-{n[3]}-{n[4:6]}-{n[6:12]}-{n[12]}", n[: 3 + int(rng.integers(8))])
+    return forms[int(rng.integers(len(forms)))]
 
 
-def training_windows(texts: Sequence[str], seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
-    """Character classes and tags of windows around digits and at signs, some spans written differently."""
+def training_windows(texts: Sequence[str], most: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+    """Character classes and tags of up to ``most`` windows around digits and at signs.
+
+    Spans of the plain patterns are the labels, many of them written another
+    way; a quarter give way to other numbers, which are none. Texts with spans
+    come again with new spellings until there are enough.
+    """
     rng = np.random.default_rng(seed)
-    rows, tags = [], []
-    for text in texts:
-        pieces, marks, at = [], [], 0
-        for span in sorted(best_apart([(s.end - s.start, s) for s in plain_spans(text)]), key=lambda s: s.start):
-            value = _disguised(span.kind, text[span.start : span.end], rng)
-            pieces += [text[at : span.start], value]
-            marks += [np.zeros(span.start - at, np.int64), np.full(len(value), 1 + KINDS.index(span.kind))]
-            at = span.end
-        whole = "".join([*pieces, text[at:]])
-        labels = np.concatenate([*marks, np.zeros(len(text) - at + WINDOW, np.int64)])
-        starts = window_starts(whole)
-        if starts:
-            rows.append(_padded(whole, starts))
-            tags.append(np.stack([labels[s : s + WINDOW] for s in starts]))
+    found = [(t, sorted(best_apart([(s.end - s.start, s) for s in plain_spans(t)]), key=lambda s: s.start)) for t in texts]
+    telling = [f for f in found if f[1]]
+    rows, tags, n = [], [], 0
+    while found and n < most:
+        for text, spans in found:
+            pieces, marks, at = [], [], 0
+            for span in spans:
+                other = rng.random() < 0.25
+                value = _decoy(rng) if other else _disguised(span.kind, text[span.start : span.end], rng)
+                pieces += [text[at : span.start], value]
+                marks += [np.zeros(span.start - at, np.int64), np.full(len(value), 0 if other else 1 + KINDS.index(span.kind))]
+                at = span.end
+            whole = "".join([*pieces, text[at:]])
+            labels = np.concatenate([*marks, np.zeros(len(text) - at + WINDOW, np.int64)])
+            if starts := window_starts(whole):
+                rows.append(_padded(whole, starts))
+                tags.append(np.stack([labels[s : s + WINDOW] for s in starts]))
+                n += len(starts)
+        found = telling
     if not rows:
         return np.empty((0, WINDOW), np.int64), np.empty((0, WINDOW), np.int64)
-    return np.concatenate(rows), np.concatenate(tags)
+    chosen = rng.permutation(n)[:most]
+    return np.concatenate(rows)[chosen], np.concatenate(tags)[chosen]
 
 
-def fit_tagger(docs: DataFrame, text: str = "text", most_texts: int = 3_000, most_windows: int = 6_000) -> Tagger | None:
-    """Train on at most ``most_texts`` texts with digits, chosen by a hash; none if there are none."""
+def fit_tagger(
+    docs: DataFrame, text: str = "text", most_texts: int = 3_000, most_clips: int = 8, most_windows: int = 2_500
+) -> Tagger | None:
+    """Train on a sample of the texts with digits or at signs; none if no text has any.
+
+    The sample is bounded: at most ``most_texts`` texts, chosen by a hash, the
+    first ``most_clips`` stretches around such signs from each, and
+    ``most_windows`` windows over them.
+    """
     near = F.regexp_extract_all(text, F.lit(r"[^0-9@]{0,80}[0-9@][^\n]{0,100}"), F.lit(0))
-    clips = docs.filter(F.rlike(text, F.lit("[0-9@]"))).select(F.concat_ws("\n", F.slice(near, F.lit(1), F.lit(8))).alias("clip"))
+    clips = docs.filter(F.rlike(text, F.lit("[0-9@]"))).select(F.concat_ws("\n", F.slice(near, 1, most_clips)).alias("clip"))
     sample = clips.distinct().orderBy(F.xxhash64("clip")).limit(most_texts).toPandas()["clip"]
-    x, tags = training_windows(list(sample))
+    x, tags = training_windows(list(sample), most_windows)
     if not len(x):
         return None
     tagger = Tagger()
-    tagger.train(x[:most_windows], tags[:most_windows])
+    tagger.train(x, tags)
     return tagger
 
 
 SPANS = T.ArrayType(
-    T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())])
+    T.StructType(
+        [
+            T.StructField("kind", T.StringType()),
+            T.StructField("start", T.IntegerType()),
+            T.StructField("end", T.IntegerType()),
+            T.StructField("tagged", T.BooleanType()),
+        ]
+    )
 )
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger | None, text: str = "text", carry: Sequence[str] | None = None) -> DataFrame:
-    """Each input row as ``doc`` with ``spans``, an array of ``kind``, ``start`` and ``end``.
+    """Each input row as ``doc`` with ``spans``, an array of ``kind``, ``start``, ``end`` and ``tagged``.
 
-    Spans of the plain patterns are always kept and may overlap each other; the
-    tagger adds spans only where none of them stands. Positions count characters
+    ``tagged`` tells the tagger's spans from those of the plain patterns. The latter are always kept and may overlap each other; the tagger adds spans only where none of them stands. Positions count characters
     from 0 and ends are exclusive. Null and empty texts have no spans.
     """
 
     @F.arrow_udf(SPANS)
     def find(values: pa.Array) -> pa.Array:
         texts = [v or "" for v in values.to_pylist()]
-        found = [plain_spans(t) for t in texts]
-        if tagger:
-            for spans, more in zip(found, tagged_spans(texts, tagger)):
-                plain = list(spans)
-                spans += [m for m in more if not any(s.start < m.end and m.start < s.end for s in plain)]
-        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-        return pa.array([[s._asdict() for s in spans] for spans in found], kind)
+        found = []
+        for plain, more in zip(map(plain_spans, texts), tagged_spans(texts, tagger) if tagger else [[]] * len(texts)):
+            added = [m for m in more if not any(s.start < m.end and m.start < s.end for s in plain)]
+            found.append([s._asdict() | {"tagged": False} for s in plain] + [s._asdict() | {"tagged": True} for s in added])
+        return pa.array(found, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("tagged", pa.bool_())])))
 
     return whole_rows(docs, carry, spans=find(docs[text]))

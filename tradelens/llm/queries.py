@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.benchmark_leaks import find_leaks
+from tradelens.llm.clustering import cluster_vectors, first_by_hash
 from tradelens.llm.licences import find_licences
 from tradelens.llm.near_copies import near_copies
+from tradelens.llm.packing import pack_documents
 from tradelens.llm.personal_data import KINDS, find_personal_data, fit_tagger
 from tradelens.llm.pieces import decode_pieces, encode_pieces
 from tradelens.llm.quality import judge_quality
@@ -21,10 +24,18 @@ from tradelens.llm.sharding import assign_shards, shard_of
 from tradelens.llm.tables import read_table, span_digest, written
 from tradelens.llm.token_files import read_shard, with_bases, write_token_files
 from tradelens.llm.toxicity import bounded_labels, fit_toxicity, toxicity
+from tradelens.llm.vectors import all_finite, complete_vectors
+from tradelens.llm.whitening import whiten
 from tradelens.session import fresh_work_path
 
 END_OF_DOCUMENT = 2
 SHARDS = 16
+KINDS_BY_SHAPE = ["assign", "access", "hex"]
+#: Closes each document in packed sequences.
+END_OF_PACKED = 1
+#: Whitening works on embeddings in steps of 1/64, moved by this much; clustering on steps of 1/1024.
+WHITENING_STEPS, WHITENING_SHIFT = 64, 1_000_000
+CLUSTER_STEPS, CLUSTERS, CLUSTER_SIZE = 1024, 8, 64
 
 
 def vocabulary_file(name: str) -> bytes:
@@ -53,7 +64,7 @@ def token_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
                 rows = [(d.key, d.start, len(d.ids), zlib.crc32(d.ids.astype("<u4"))) for d in read_shard(shard["path"], shard["width"], shard["base"])]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names)
 
-    each = shards.repartition(F.col("shard"))
+    each = shards.repartition(max(1, shards.count()), "shard")  # a given number keeps the shards in tasks of their own
     return each.mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
@@ -104,27 +115,26 @@ def licences_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc.doc_id", "unit", "place", "licence", "dice", "notice")
 
 
-def _span_report(found: DataFrame, base: list[str], kinds: list[str]) -> DataFrame:
-    """Counts per base kind, a hash of the base spans, and all spans as text."""
+def _span_report(found: DataFrame, is_base: Callable[[Column], Column], base: list[str], kinds: list[str]) -> DataFrame:
+    """Counts per base kind and a hash of the base spans, and all spans as text."""
+    own = F.filter("spans", is_base)
 
-    def of(*wanted: str) -> Column:
-        return F.filter("spans", lambda s: s["kind"].isin(*wanted))
+    def count(kind: str) -> Column:
+        return F.size(F.filter(own, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    own = of(*base)
-    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base]
     digest = F.sha2(span_digest(kinds, own).cast("binary"), 256)
-    return found.select("doc.doc_id", *counts, digest.alias("base_sha256"), span_digest(kinds, F.col("spans")).alias("spans"))
+    return found.select("doc.doc_id", *map(count, base), digest.alias("base_sha256"), span_digest(kinds, F.col("spans")).alias("spans"))
 
 
 def secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document."""
     found = find_secrets(read_table(spark, data_dir, "documents"), carry=["doc_id"])
-    return _span_report(found, ["assign", "access", "hex"], ["assign", "access", "hex", "random"])
+    return _span_report(found, lambda s: s["kind"] != "random", KINDS_BY_SHAPE, [*KINDS_BY_SHAPE, "random"])
 
 
 def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of them, by a hash of their id, never teach the model."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = written(bounded_labels(read_table(spark, data_dir, "labels").filter(~held_out)).select("doc_id", "toxic"), "toxic-labels")
     model = fit_toxicity(docs, docs.join(labels, "doc_id"))
@@ -135,4 +145,65 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document."""
     docs = read_table(spark, data_dir, "documents")
-    return _span_report(find_personal_data(docs, fit_tagger(docs), carry=["doc_id"]), KINDS, KINDS)
+    found = find_personal_data(docs, fit_tagger(docs), carry=["doc_id"])
+    return _span_report(found, lambda s: ~s["tagged"], KINDS, KINDS)
+
+
+def packing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces in training sequences of up to 2,048 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = pack_documents(docs, vocabulary_file("word_bpe_49k.json").decode(), END_OF_PACKED)
+    return pieces.select(
+        F.col("key").alias("doc_id"),
+        "start",
+        (F.octet_length("ids") / 4).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        F.col("sequence").alias("sequence_id"),
+        "offset",
+        "size",
+        "step",
+    )
+
+
+def _in_steps(vector: Column, steps: int, shift: int = 0) -> Column:
+    return F.transform(vector, lambda v: F.floor(v.cast("double") * steps).cast("long") + F.lit(shift))
+
+
+def whitening_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 strongest whitened components of every embedding."""
+    table = complete_vectors(read_table(spark, data_dir, "embeddings"), "embedding")
+    steps = _in_steps(table["embedding"], WHITENING_STEPS, WHITENING_SHIFT)
+    fit = whiten(table.select("vec_id", steps.alias("steps")), "steps", carry=["vec_id"])
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if fit is None:
+        return spark.createDataFrame([], schema)
+    shares = F.array(*[F.lit(float(v / fit.total_variance)) for v in fit.variances]).cast("array<double>")
+    each = fit.rows.select("doc.vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return each.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fit.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
+
+
+def clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster among eight, with its distance from the centroid and the clusters' inertia."""
+    table = read_table(spark, data_dir, "embeddings")
+    table = table.filter(all_finite(table["embedding"]) & (F.size("embedding") == CLUSTER_SIZE))
+    table = table.select("vec_id", _in_steps(table["embedding"], CLUSTER_STEPS).alias("steps"))
+    found = cluster_vectors(table, "steps", first_by_hash(table, "vec_id", "steps", CLUSTERS, "3:"), carry=["vec_id"])
+    rows = written(found.rows, "clusters")
+    sums = {r.cluster: r.total for r in rows.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    facts = [
+        (c, sums.get(c, 0), sum(sums.values()), hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest())
+        for c, centroid in enumerate(found.centroids.tolist())
+    ]
+    clusters = spark.createDataFrame(facts, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return rows.select("doc.vec_id", "cluster", "distance").join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.joins import attach_one_row
-from tradelens.llm.tables import let, whole_rows, written
+from tradelens.llm.tables import before_each, let, whole_rows, written
 
 ASSIGN = r"""((?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY]))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
@@ -54,17 +54,18 @@ def _matches(text: Column, pattern: str) -> Column:
         found = F.zip_with(
             F.slice(gaps, F.lit(1), F.size(gaps) - 1),
             F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-            lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")),
+            lambda gap, value: F.struct(F.length(gap).alias("gap"), F.length(value).alias("length"), value.alias("value")),
         )
-        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("out"))
+        return let(found, placed)
 
-        def add(state: Column, m: Column) -> Column:
-            first = state["at"] + m["gap"]
-            last = first + F.length(m["value"])
-            one = F.struct(first.alias("start"), last.alias("end"), m["value"].alias("value"))
-            return F.struct(last.alias("at"), F.array_append(state["out"], one).alias("out"))
+    def placed(found: Column) -> Column:
+        ends = before_each(F.transform(found, lambda m: m["gap"] + m["length"]), lambda a, b: a + b)
 
-        return F.aggregate(found, start, add, lambda state: state["out"])
+        def place(m: Column, end: Column) -> Column:
+            start = end + m["gap"]
+            return F.struct(start.alias("start"), (start + m["length"]).alias("end"), m["value"].alias("value"))
+
+        return F.zip_with(found, ends, place)
 
     empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
     return F.when(F.rlike(text, F.lit(pattern)), let(F.split(text, pattern, -1), walk)).otherwise(empty)
@@ -179,13 +180,15 @@ def find_secrets(docs: DataFrame, text: str = "text", false_share: float = 0.05,
 
 def masked(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     """The text with each stretch of spans replaced by ``mask``. Null stays null."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
 
-    def step(state: Column, s: Column) -> Column:
-        fresh = F.concat(state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mask))
-        apart = (s["start"] >= state["at"]) & ((s["start"] > state["at"]) | (state["at"] == 0))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(apart, fresh).otherwise(state["out"]).alias("out"))
+    def replaced(spans: Column) -> Column:
+        def piece(s: Column, done: Column) -> Column:
+            apart = (s["start"] > done) | (s["start"] == 0) & (done == 0)
+            return F.when(apart, F.concat(F.substring(text, done + 1, s["start"] - done), F.lit(mask))).otherwise("")
+
+        ends = F.transform(spans, lambda s: s["end"])
+        pieces = F.zip_with(spans, before_each(ends, F.greatest), piece)
+        return F.concat(F.array_join(pieces, ""), F.substring(text, F.array_max(ends) + 1, F.length(text)))
 
-    rest = F.aggregate(ordered, start, step, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    return F.when(F.size(spans) > 0, let(ordered, replaced)).otherwise(text)

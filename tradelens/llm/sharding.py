@@ -45,7 +45,8 @@ def assign_shards(
     no task numbers a whole shard. Equal keys share a shard, and all null keys
     do; their rows get slots of their own.
     """
-    rows = whole_rows(docs, carry, key=docs[key], shard=shard_of(docs[key], weights), spread=F.xxhash64(*docs.columns), **columns)
+    hashable = [F.col(f"`{f.name.replace('`', '``')}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    rows = whole_rows(docs, carry, key=docs[key], shard=shard_of(docs[key], weights), spread=F.xxhash64(*hashable), **columns)
     rows = written(rows, "sharding-rows")
     blocks = max(1, math.ceil(rows.count() / (len(weights) * rows_per_block)))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("key", "spread"), F.lit(blocks)))

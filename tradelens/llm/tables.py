@@ -37,6 +37,32 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def before_each(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What ``combine`` makes of 0 and all earlier values, for each whole number in an array.
+
+    A loop that appends to an array copies it each time. So the values are cut
+    into blocks about as long as there are blocks, and only blocks are copied.
+    """
+
+    def scan(block: Column) -> Column:
+        def step(done: Column, value: Column) -> Column:
+            return F.array_append(done, combine(F.element_at(done, -1), value))
+
+        return F.aggregate(block, F.array(F.lit(0)), step)
+
+    def joined(scans: Column) -> Column:
+        firsts = scan(F.transform(scans, lambda b: F.element_at(b, -1)))
+        parts = F.zip_with(scans, F.slice(firsts, F.lit(1), F.size(scans)), lambda b, first: F.transform(b, lambda v: combine(first, v)))
+        return F.flatten(F.transform(parts, lambda b: F.slice(b, F.lit(1), F.size(b) - 1)))
+
+    def of(values: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(values))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(1), F.size(values), width), lambda i: F.slice(values, i, width))
+        return F.when(F.size(values) > 0, let(F.transform(blocks, scan), joined)).otherwise(F.array().cast("array<int>"))
+
+    return let(values, of)
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared work folder and read it back.
 

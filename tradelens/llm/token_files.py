@@ -14,7 +14,6 @@ sum over one count per shard.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -25,54 +24,13 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tradelens.llm.recent import RecentWords
+from tradelens.llm.text_encoder import TextEncoder
 
 NULL_KEY = -(1 << 63)
 SHARD_SCHEMA = "shard int, path string, width int, n_docs long, n_tokens long"
 
 
-#: How byte-level vocabularies write bytes: printable ones as they are, the others as letters from 256 on.
-_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
-
-
-class TextEncoder:
-    """Token ids of texts as bytes, each word with the space before it encoded once.
-
-    The tokenizer starts a new token at each space before a word, so a text's
-    ids are those of its words in turn. ``uneven`` finds the exception: spaces
-    in a row, which share tokens.
-    """
-
-    uneven = re.compile(r"\s (?:\s|$)")
-
-    def __init__(self, tokenizer: Tokenizer, dtype: str):
-        self.tokenizer, self.dtype = tokenizer, dtype
-        self.model = tokenizer.model
-        self.words = RecentWords(self._word)
-        self.tails = RecentWords(self.whole)
-
-    def _word(self, word: str) -> bytes:
-        """Ids of a space and a word. Letters alone are one unit, which the merges take without further splitting."""
-        letters = word.rstrip(".,!?")
-        if not letters.isalpha():
-            return self.whole(" " + word)
-        unit = (" " + letters).encode().decode("latin-1").translate(_BYTE_LETTERS)
-        return np.array([t.id for t in self.model.tokenize(unit)], self.dtype).tobytes() + self.tails[word[len(letters) :]]
-
-    def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
-
-    def encode(self, text: str) -> bytes:
-        if self.uneven.search(text):
-            return self.whole(text)
-        head, *rest = text.split(" ")
-        words = self.words
-        return self.whole(head) + b"".join([words[w] for w in rest])
-
-
 def write_token_files(
     docs: DataFrame,
     tokenizer_json: str,
@@ -92,8 +50,7 @@ def write_token_files(
     come first. An empty table gives no shards. A repeated task writes files
     of its own, and only those of the finished one are in the result.
     """
-    vocabulary = Tokenizer.from_str(tokenizer_json).get_vocab_size()
-    dtype = "<u2" if max(vocabulary, end_id + 1) <= 1 << 16 else "<u4"
+    dtype = "<u2" if max(TextEncoder(tokenizer_json).size, end_id + 1) <= 1 << 16 else "<u4"
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +61,7 @@ def write_token_files(
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root)
         name = f"shard-{shard:06d}-{uuid.uuid4().hex}"
-        encoder = TextEncoder(Tokenizer.from_str(shared.value), dtype)
+        encoder = TextEncoder(shared.value)
         end, width = np.array([end_id], dtype).tobytes(), np.dtype(dtype).itemsize
         at = n_docs = 0
         with (
@@ -114,9 +71,9 @@ def write_token_files(
         ):
             while first is not None:
                 starts = []
-                for value in first.column(1):
+                for value in encoder.encode(first.column(1)):
                     starts.append(at)
-                    data = encoder.encode(value.as_py() or "") + end
+                    data = value.astype(dtype, copy=False).tobytes() + end
                     ids.write(data)
                     at += len(data) // width
                 offsets.write(np.array(starts, "<i8").tobytes())
