@@ -21,3 +21,13 @@ def test_a_folder_without_files_fails(spark, tmp_path):
     (tmp_path / "empty").mkdir()
     with pytest.raises(FileNotFoundError):
         csv_folder_to_trades(spark, str(tmp_path / "empty"), str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize("name", ["_x.csv", ".x.csv", "_old/x.csv"])
+def test_files_that_spark_would_skip_are_named(spark, tmp_path, name):
+    path = tmp_path / "in" / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("x\n")
+    (tmp_path / "in" / "_SUCCESS").write_text("")
+    with pytest.raises(ValueError, match=name):
+        read_file_lines(spark, str(tmp_path / "in"))

@@ -139,3 +139,17 @@ def test_odd_table_matches_plain_parser(spark, odd_dir):
     for key, row in want.items():
         for name, value in row.items():
             assert same(got[key][name], value), (key, name)
+
+
+def test_lines_with_very_many_quotes_are_split(spark):
+    lines = ['"a",' * 50_000 + "b", '"' * 100_000 + ",c", 'x,"y,z",\'', "", ","]
+    rows = spark.createDataFrame(list(enumerate(lines)), "i int, line string")
+    found = {r.i: r.fields for r in rows.select("i", csv_lines.split_fields(F.col("line")).alias("fields")).collect()}
+    assert found == {i: split_line(line) for i, line in enumerate(lines)}
+
+
+def test_only_one_carriage_return_ends_a_number(spark):
+    lines = [("f.csv", 1, "Ticker,RSI"), ("f.csv", 2, "A,1.5\r"), ("f.csv", 3, "A,1.5\r\r")]
+    parsed = csv_lines.classify_lines(spark.createDataFrame([(i, *r) for i, r in enumerate(lines)], PENDING_FILES_SCHEMA))
+    assert [(r.line_no, r.RSI) for r in parsed.good.collect()] == [(2, 1.5)]
+    assert [(r.line_no, r.reason) for r in parsed.bad.collect()] == [(3, "not a number: RSI")]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradelens.operators import binning, evaluation, profiling, sampling, segments, validation
+from tradelens.plans.screening import export_univariate, read_univariate
 
 FEATURES = ["RSI", "BB_Days", "BB_Width", "Volume_Ratio"]
 
@@ -165,3 +166,18 @@ def test_approximate_auc_holds_for_crowded_scores(spark):
     found = {r.model_name: r.approx_roc_auc for r in evaluation.approx_roc_auc(df).collect()}
     assert found == pytest.approx(exact, abs=0.002)
     assert found["tied"] == pytest.approx(exact["tied"], abs=1e-12)
+
+
+def test_an_export_drops_the_rows_of_a_feature_that_lost_its_bins(spark, tmp_path):
+    rows = [(i, float(i), float(i % 7), i % 2, 1.0) for i in range(40)]
+    trades = spark.createDataFrame(rows, "trade_id long, x double, y double, Target_Profit int, Profit_Pct double")
+    for table, left in ((trades, {"x", "y"}), (trades.withColumn("y", F.lit(1.0)), {"x"})):
+        export_univariate(binning.univariate_all(table, ["x", "y"]), str(tmp_path), ["x", "y"])
+        assert {r.feature for r in read_univariate(spark, str(tmp_path)).collect()} == left
+
+
+def test_the_quality_report_counts_infinite_features_as_missing(spark):
+    rows = [(1, float("inf"), 1), (2, 0.5, 0), (3, None, 1)]
+    report = profiling.data_quality_report(spark.createDataFrame(rows, "trade_id long, BB_Width double, Target_Profit int"))
+    found = {r.metric: r.value for r in report.collect()}
+    assert (found["missing:BB_Width"], found["bb_width_missing_rows"], found["bb_width_present_rows"]) == (2, 2, 1)

@@ -348,7 +348,11 @@ def approx_column_profile(
 
 
 def data_quality_report(df: DataFrame, id_col: str = "trade_id", column: str = "BB_Width", target: str = TARGET) -> DataFrame:
-    """Shape, duplicates, missing values and win rate by missingness, as (metric, value) rows."""
+    """Shape, duplicates, missing values and win rate by missingness, as (metric, value) rows.
+
+    Infinite feature values count as missing.
+    """
+    finite = df.withColumns({c: finite_or_null(c) for c in FEATURES if c in df.columns})
     shape = table_shape(df, id_col).select(
         F.inline(
             F.array(
@@ -358,10 +362,10 @@ def data_quality_report(df: DataFrame, id_col: str = "trade_id", column: str = "
         )
     )
     dups = duplicate_count(df, id_col).select(F.lit("n_duplicates").alias("metric"), F.col("n_duplicates").cast("double").alias("value"))
-    missing = missing_counts(df, id_col).select(
+    missing = missing_counts(finite, id_col).select(
         F.concat(F.lit("missing:"), F.col("column_name")).alias("metric"), F.col("n_missing").cast("double").alias("value")
     )
-    sides = missingness_win_rate(df, column, target)
+    sides = missingness_win_rate(finite, column, target)
     side_rows = sides.select(
         F.inline(
             F.array(

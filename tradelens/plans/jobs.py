@@ -19,6 +19,7 @@ from tradelens.operators import (
     backtest,
     binning,
     cleaning,
+    column_values,
     episodes,
     evaluation,
     model_comparison,
@@ -29,7 +30,7 @@ from tradelens.operators import (
 )
 from tradelens.operators.models import decision_tree_leaves, impurity_importance, permutation_importance, tree_rules
 from tradelens.operators.sampling import balanced_weights, model_rows, stratified_split
-from tradelens.plans import forward, ingest, modelling, overview, screening, trade_build
+from tradelens.plans import forward, incremental_trades, ingest, modelling, overview, screening, trade_build
 from tradelens.sources import csv_lines
 from tradelens.session import fresh_work_path, work_path
 from tradelens.streaming import csv_stream, score_stream, trade_stream
@@ -67,6 +68,12 @@ def stream_trade_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trade_stream.stream_trade_build(spark, data_dir, "stage_signals.parquet", out)
 
 
+def incremental_trade_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trade table after merging the stage events by the days on which they arrived, in a fresh store."""
+    store = incremental_trades.TradeStore(spark, fresh_work_path(spark, "jobs", _key(data_dir), "trade_store"))
+    return incremental_trades.catch_up(store, read_stage_signals(spark, data_dir))
+
+
 def stage_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage events of the four named stages."""
     return episodes.stage_filter(read_stage_signals(spark, data_dir)).select("event_id", "Stage")
@@ -227,6 +234,16 @@ def feature_associations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.feature_associations(read_trade_history(spark, data_dir))
 
 
+def frequent_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent values of every column of the trade table."""
+    return column_values.frequent_values(read_trade_history(spark, data_dir))
+
+
+def text_associations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each text column of the trade table goes with the others."""
+    return column_values.text_associations(read_trade_history(spark, data_dir))
+
+
 def approx_column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approx_column_profile(read_trade_history(spark, data_dir))
 
@@ -272,9 +289,9 @@ def univariate_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def univariate_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each feature's bin summary to its own CSV file and read them all back."""
     trades = read_trade_history(spark, data_dir)
-    summary = binning.univariate_all(trades, screening.screening_features(trades))
+    features = screening.screening_features(trades)
     out = _out(spark, data_dir, "univariate")
-    paths = screening.export_univariate(summary, out)
+    paths = screening.export_univariate(binning.univariate_all(trades, features), out, features)
     log.info("wrote %d feature files under %s", len(paths), out)
     return screening.read_univariate(spark, out)
 

@@ -26,17 +26,18 @@ PAIR_SCHEMA = (
 )
 
 
-def export_univariate(summary: DataFrame, output_dir: str) -> list[str]:
+def export_univariate(summary: DataFrame, output_dir: str, features: Sequence[str] = ()) -> list[str]:
     """Write one CSV file with a header per feature under ``output_dir/feature=<name>``.
 
-    Only the features present in ``summary`` are replaced. Returns the
-    written folders, one per feature.
+    Only the features of ``summary`` and those in ``features`` are replaced; one
+    of the latter without bins gets a file without rows. Returns the written
+    folders, one per feature.
     """
     # The summary is small (features x bins rows); keep it for the two uses
     # below so it is computed once.
     summary = summary.persist()
     try:
-        features = [r["feature"] for r in summary.select("feature").distinct().collect()]
+        binned = {r["feature"] for r in summary.select("feature").distinct().collect()}
         (
             summary.repartition("feature")
             .write.mode("overwrite")
@@ -45,9 +46,12 @@ def export_univariate(summary: DataFrame, output_dir: str) -> list[str]:
             .partitionBy("feature")
             .csv(output_dir)
         )
+        for name in set(features) - binned:
+            none = summary.limit(0).drop("feature").coalesce(1)
+            none.write.mode("overwrite").option("header", True).csv(f"{output_dir.rstrip('/')}/feature={name}")
     finally:
         summary.unpersist()
-    return [f"{output_dir.rstrip('/')}/feature={f}" for f in sorted(features)]
+    return [f"{output_dir.rstrip('/')}/feature={f}" for f in sorted({*features, *binned})]
 
 
 def read_univariate(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -70,7 +74,7 @@ def feature_screening_report(trades: DataFrame, output_dir: str, exclude: Sequen
     """
     features = screening_features(trades, exclude)
     summary = univariate_all(trades, features)
-    export_univariate(summary, f"{output_dir}/univariate")
+    export_univariate(summary, f"{output_dir}/univariate", features)
     profile_features = [f for f in FEATURES if f in trades.columns]
     column_profile(trades, profile_features, TARGET).write.mode("overwrite").parquet(f"{output_dir}/profile")
     return read_univariate(trades.sparkSession, f"{output_dir}/univariate")

@@ -22,6 +22,7 @@ Lines are never grouped per file, so one huge file spreads over many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -34,11 +35,11 @@ from tradelens.functions.ranking import positions
 # Text that means a missing value, besides the empty field.
 NULL_TOKENS = ["", "NA", "nan", "NaN", "null"]
 
-# A number in decimal or exponent notation.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A number in decimal or exponent notation, and nothing after it (``$`` would allow a line break).
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?(?![\s\S])"
 
-# Split at a comma followed by an even number of double quotes up to the end of the line.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Marks the commas to split at; a bare comma stays text.
+_SPLIT = "\x00,"
 
 EVENT_COLUMNS = [f.name for f in CSV_EVENT_SCHEMA.fields]
 
@@ -58,8 +59,16 @@ def _clean_line(line: Column, line_no: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Fields of a CSV line: split at commas outside quotes, enclosing quotes removed."""
-    parts = F.split(line, _SPLIT_OUTSIDE_QUOTES, -1)
+    """Fields of a CSV line: split at commas outside quotes, enclosing quotes removed.
+
+    A comma is outside if an even number of double quotes follows it, so the
+    stretches between quotes alternate, counted from the end of the line.
+    """
+    stretches = F.split(line, '"', -1)
+    marked = F.transform(
+        stretches, lambda p, i: F.when((F.size(stretches) - i) % 2 == 1, F.replace(p, F.lit(","), F.lit(_SPLIT))).otherwise(p)
+    )
+    parts = F.split(F.array_join(marked, '"'), _SPLIT, -1)
     return F.transform(
         parts,
         lambda p: F.when(
@@ -107,27 +116,33 @@ def _whole_number(text: Column) -> Column:
     return F.when(whole.cast("decimal(38,18)") == exact, whole)
 
 
-def classify_data(data: DataFrame, headers: DataFrame) -> ParsedLines:
-    """Classify data lines (from ``data_rows``) against file headers (from ``header_rows``).
+def field_texts(names: Sequence[str]) -> Column:
+    """Each named column's text in a line joined to its header; missing values are null.
 
-    A line whose file has no header row is bad.
+    One array expression keeps the plan small even when filters on the result
+    are pushed below it.
     """
-    joined = data.join(headers, "file_path", "left")
 
-    names = F.array(*[F.lit(f.name) for f in CSV_EVENT_SCHEMA.fields])
-    numeric = F.array(*[F.lit(not isinstance(f.dataType, T.StringType)) for f in CSV_EVENT_SCHEMA.fields])
-
-    whole = F.array(*[F.lit(isinstance(f.dataType, T.LongType)) for f in CSV_EVENT_SCHEMA.fields])
-
-    # Each target column's text (null tokens as null), looked up by header name.
-    # One array expression keeps the plan small even when filters on the
-    # result are pushed below these projections.
     def lookup(name: Column) -> Column:
         pos = F.array_position(F.col("_header"), name).cast("int")
         raw = F.when(pos > 0, F.try_element_at(F.col("_fields"), pos))
         return F.when(~_null_token(raw), raw)
 
-    with_vals = joined.withColumn("_vals", F.transform(names, lookup))
+    return F.transform(F.array(*[F.lit(n) for n in names]), lookup)
+
+
+def classify_data(data: DataFrame, headers: DataFrame, schema: T.StructType = CSV_EVENT_SCHEMA) -> ParsedLines:
+    """Classify data lines (from ``data_rows``) against file headers (from ``header_rows``).
+
+    ``schema`` names the columns to read and their types: string, long or double.
+    A line whose file has no header row is bad.
+    """
+    joined = data.join(headers, "file_path", "left")
+
+    names = F.array(*[F.lit(f.name) for f in schema.fields])
+    numeric = F.array(*[F.lit(not isinstance(f.dataType, T.StringType)) for f in schema.fields])
+    whole = F.array(*[F.lit(isinstance(f.dataType, T.LongType)) for f in schema.fields])
+    with_vals = joined.withColumn("_vals", field_texts(schema.names))
     first_bad = F.array_position(
         F.zip_with(
             F.col("_vals"),
@@ -166,7 +181,7 @@ def classify_data(data: DataFrame, headers: DataFrame) -> ParsedLines:
 
     # Type the checked texts by position in the target column list.
     typed: list[Column] = []
-    for i, field in enumerate(CSV_EVENT_SCHEMA.fields):
+    for i, field in enumerate(schema.fields):
         text = F.get(F.col("_vals"), i)
         if isinstance(field.dataType, T.StringType):
             value = text
@@ -183,16 +198,37 @@ def classify_data(data: DataFrame, headers: DataFrame) -> ParsedLines:
         "reason",
         *typed,
     )
-    return split_classified(lines)
+    return split_classified(lines, schema.names)
 
 
-def split_classified(lines: DataFrame) -> ParsedLines:
+def split_classified(lines: DataFrame, columns: Sequence[str] = tuple(EVENT_COLUMNS)) -> ParsedLines:
     """Good and bad views over a classified line table (from ``classify_lines`` or read back)."""
-    good = lines.filter(F.col("status") == "good").select("file_path", "line_no", *EVENT_COLUMNS)
+    good = lines.filter(F.col("status") == "good").select("file_path", "line_no", *[_quoted(c) for c in columns])
     bad = lines.filter(F.col("status") == "bad").select("file_path", "line_no", "reason", "line")
     return ParsedLines(good=good, bad=bad, lines=lines)
 
 
+def _quoted(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def infer_columns(data: DataFrame, headers: DataFrame, text_columns: Sequence[str]) -> T.StructType:
+    """Every column that a header names, as text or as a number.
+
+    A column is a number if more than half of its values are, missing ones
+    aside, over all lines with the right field count. Each task counts values
+    and numbers per column, so files may disagree. Columns are in the order of
+    the first file, by path, that names them.
+    """
+    each = headers.select(F.posexplode("_header").alias("at", "name"), "file_path")
+    names = [r["name"] for r in each.groupBy("name").agg(F.min(F.struct("file_path", "at")).alias("first")).orderBy("first").collect()]
+    lines = data.join(headers, "file_path").filter((F.size("_fields") == F.size("_header")) & (F.trim("_text") != ""))
+    values = lines.select(F.posexplode(field_texts(names)).alias("at", "value")).filter("value IS NOT NULL")
+    counts = values.groupBy("at").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("value").rlike(NUMBER_PATTERN)).alias("numbers"))
+    numeric = {names[r["at"]] for r in counts.collect() if 2 * r["numbers"] > r["n"]} - set(text_columns)
+    return T.StructType([T.StructField(n, T.DoubleType() if n in numeric else T.StringType()) for n in names])
+
+
 def csv_scan(pending: DataFrame) -> DataFrame:
     """Typed rows of every good data line, keyed by file_path and line_no."""
     return classify_lines(pending).good
@@ -201,7 +237,7 @@ def csv_scan(pending: DataFrame) -> DataFrame:
 def with_row_order(rows: DataFrame) -> DataFrame:
     """Number rows from 1 in file_path, then line_no order, without one task per file."""
     ordered = positions(rows, ["file_path", "line_no"], name="row_order")
-    return ordered.select("row_order", "file_path", "line_no", *EVENT_COLUMNS)
+    return ordered.select("row_order", *rows.columns)
 
 
 def require_files(pending: DataFrame) -> None:
