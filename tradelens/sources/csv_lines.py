@@ -64,11 +64,16 @@ def split_fields(line: Column) -> Column:
     A comma is outside if an even number of double quotes follows it, so the
     stretches between quotes alternate, counted from the end of the line.
     """
-    stretches = F.split(line, '"', -1)
-    marked = F.transform(
-        stretches, lambda p, i: F.when((F.size(stretches) - i) % 2 == 1, F.replace(p, F.lit(","), F.lit(_SPLIT))).otherwise(p)
-    )
-    parts = F.split(F.array_join(marked, '"'), _SPLIT, -1)
+
+    def marked(stretches: Column) -> Column:
+        outside = F.transform(
+            stretches, lambda p, i: F.when((F.size(stretches) - i) % 2 == 1, F.replace(p, F.lit(","), F.lit(_SPLIT))).otherwise(p)
+        )
+        return F.array_join(outside, '"')
+
+    # As the argument of a function, the stretches are found once and not again for each of them.
+    text = F.get(F.transform(F.array(F.split(line, '"', -1)), marked), F.lit(0))
+    parts = F.split(text, _SPLIT, -1)
     return F.transform(
         parts,
         lambda p: F.when(
