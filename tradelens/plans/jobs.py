@@ -8,6 +8,7 @@ session's shared folder (``spark.checkpoint.dir``), see ``session.work_path``.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import logging
 
@@ -30,7 +31,7 @@ from tradelens.operators import (
 )
 from tradelens.operators.models import decision_tree_leaves, impurity_importance, permutation_importance, tree_rules
 from tradelens.operators.sampling import balanced_weights, model_rows, stratified_split
-from tradelens.plans import forward, incremental_trades, ingest, modelling, overview, screening, trade_build
+from tradelens.plans import forward, incremental_trades, ingest, modelling, overview, screening, table_changes, trade_build, tuning
 from tradelens.sources import csv_lines
 from tradelens.session import fresh_work_path, work_path
 from tradelens.streaming import csv_stream, score_stream, trade_stream
@@ -44,6 +45,9 @@ from tradelens.sources.tables import (
 
 log = logging.getLogger(__name__)
 
+#: The build that current trades are compared with.
+EARLIER_BUILD = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+
 
 def _key(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
@@ -503,6 +507,21 @@ def score_open_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def explain_open_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every feature contributes to the win probability of each open signal."""
+    return forward.explain_open_signals(read_trade_history(spark, data_dir), read_stage_signals(spark, data_dir))
+
+
+def tune_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well trees of each depth and leaf size predict unseen trades."""
+    return tuning.tune_tree(read_trade_history(spark, data_dir))
+
+
+def trade_table_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades that appeared, vanished or changed since an earlier build."""
+    return table_changes.changes_since(read_stage_signals(spark, data_dir), EARLIER_BUILD)
+
+
 def walk_forward_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree fitted on past years only and tested on the next, year by year."""
     return forward.walk_forward_evaluation(read_trade_history(spark, data_dir))
