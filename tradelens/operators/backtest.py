@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.columns import EPISODE_KEYS, EXIT_STAGE, VALLEY_STAGE
-from tradelens.operators.episodes import stage_field, buy_price, collapse_episodes, complete, profit_pct, sell_price
+from tradelens.columns import BB_STAGE, EPISODE_KEYS, EXIT_STAGE, RSI_STAGE, VALLEY_STAGE
+from tradelens.functions.nulls import zero_filled
+from tradelens.operators.episodes import stage_field, buy_price, collapse_episodes, complete, filled, profit_pct, sell_price
+
+#: Stages whose readings are known at the buy, first choice first.
+BEFORE_EXIT = (VALLEY_STAGE, RSI_STAGE, BB_STAGE)
 
 TAKEN_SCHEMA = "Ticker string, Filter_Group_Id bigint, Buy_Date string, Sell_Date string, Profit_Pct double"
 
@@ -18,15 +24,19 @@ def is_calendar_date(text: Column) -> Column:
     return F.coalesce(written & text.try_cast("date").isNotNull(), F.lit(False))
 
 
-def candidates(events: DataFrame, order_col: str = "event_id") -> DataFrame:
-    """Complete episodes with positive prices that are sold on a later date than bought."""
-    slim = events.select(order_col, *EPISODE_KEYS, "Stage", "Detect_Date", "Detect_Price")
+def candidates(events: DataFrame, order_col: str = "event_id", features: Sequence[str] = ()) -> DataFrame:
+    """Complete episodes with positive prices that are sold on a later date than bought.
+
+    ``features`` are added as known at the buy: filled from the stages before the exit, else 0.
+    """
+    slim = events.select(order_col, *EPISODE_KEYS, "Stage", "Detect_Date", "Detect_Price", *features)
+    known = [zero_filled(filled(f, BEFORE_EXIT)).alias(f) for f in features]
     buy, sell = F.col(stage_field(VALLEY_STAGE))["Detect_Date"], F.col(stage_field(EXIT_STAGE))["Detect_Date"]
     return (
         complete(collapse_episodes(slim, order_col))
         .filter((buy_price() > 0) & (sell_price() > 0))
         .select(
-            *EPISODE_KEYS, "row_order", buy.alias("Buy_Date"), sell.alias("Sell_Date"), profit_pct(buy_price(), sell_price()).alias("Profit_Pct")
+            *EPISODE_KEYS, "row_order", buy.alias("Buy_Date"), sell.alias("Sell_Date"), profit_pct(buy_price(), sell_price()).alias("Profit_Pct"), *known
         )
         .filter(is_calendar_date(F.col("Buy_Date")) & is_calendar_date(F.col("Sell_Date")))
         .filter(F.col("Sell_Date") > F.col("Buy_Date"))

@@ -31,7 +31,7 @@ from tradelens.operators import (
 )
 from tradelens.operators.models import decision_tree_leaves, impurity_importance, permutation_importance, tree_rules
 from tradelens.operators.sampling import balanced_weights, model_rows, stratified_split
-from tradelens.plans import forward, incremental_trades, ingest, modelling, overview, screening, table_changes, trade_build, tuning
+from tradelens.plans import forward, incremental_trades, ingest, modelling, overview, portfolio, screening, table_changes, trade_build, tuning
 from tradelens.sources import csv_lines
 from tradelens.session import fresh_work_path, work_path
 from tradelens.streaming import csv_stream, score_stream, trade_stream
@@ -512,6 +512,11 @@ def explain_open_signals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forward.explain_open_signals(read_trade_history(spark, data_dir), read_stage_signals(spark, data_dir))
 
 
+def simulate_portfolio_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which signals a portfolio of ten positions would have bought on the advice of each year's tree."""
+    return portfolio.simulate_portfolio(read_stage_signals(spark, data_dir))
+
+
 def tune_tree_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well trees of each depth and leaf size predict unseen trades."""
     return tuning.tune_tree(read_trade_history(spark, data_dir))
