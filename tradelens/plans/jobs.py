@@ -136,7 +136,9 @@ def stage_to_quintile_win_rate_job(spark: SparkSession, data_dir: str) -> DataFr
     trades = episodes.build_trades(read_stage_signals(spark, data_dir))
     if "Volume_Ratio" not in trades.columns:
         return spark.createDataFrame([], screening.UNIVARIATE_SCHEMA)
-    return binning.univariate_summary(trades, "Volume_Ratio", 5)
+    slim = trades.select("Volume_Ratio", "Target_Profit", "Profit_Pct")
+    slim = trade_build.write_trade_table(slim, _out(spark, data_dir, "labelled_volume_ratios"))
+    return binning.univariate_summary(slim, "Volume_Ratio", 5)
 
 
 def dataset_csv_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
