@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tradelens.plans import trade_build
+from tradelens.plans.incremental_trades import TradeStore
 from tradelens.sources import csv_lines
 from tradelens.sources.tables import read_pending_files, read_signal_scores, read_stage_signals, read_trade_history
 from tradelens.operators import evaluation
@@ -52,3 +53,14 @@ def test_trade_table_is_current_after_every_stop(spark, odd_dir, tmp_path):
         events.filter(F.col("event_id") % 3 == part).coalesce(1).write.mode("append").parquet(folder)
         streamed = trade_stream.stream_trade_build(spark, folder, "*.parquet", out)
         same_rows(streamed, trade_build.fixed_schema_trades(read_stage_signals(spark, str(tmp_path))))
+
+
+def test_a_replayed_batch_is_merged_once_and_a_small_one_rewrites_only_its_partition(spark, odd_dir, tmp_path):
+    events = read_stage_signals(spark, odd_dir)
+    store = TradeStore(spark, str(tmp_path))
+    one_ticker = events.filter(F.col("Ticker") == events.agg(F.min("Ticker")).first()[0])
+    first = store.merge_batch(events, 0)
+    assert store.merge_batch(events, 0) == first == store.last_commit()
+    second = store.merge_batch(one_ticker, 1)
+    assert sum(second.versions[p] != v for p, v in first.versions.items()) == 1
+    same_rows(store.trades(), trade_build.fixed_schema_trades(events))

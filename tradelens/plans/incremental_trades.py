@@ -1,4 +1,4 @@
-"""The trade table kept current by merging new stage events, a few days at a time.
+"""The trade table kept current by merging new stage events, some days or one micro-batch at a time.
 
 The store is a folder of versioned tables. A merge collapses the new events to
 episodes, combines them with the stored state of the same episodes, and
@@ -7,7 +7,7 @@ trades. Partitions follow the ticker, so an episode, and all trades that share
 a ticker and date, stay in one. Other partitions keep their files.
 
 A commit is one small file that names each partition's current version and the
-last day merged. Readers see a merge as a whole or not at all. After a stop,
+last day or micro-batch merged. Readers see a merge as a whole or not at all. After a stop,
 the next run goes on from the last commit; what the broken merge has written is
 never read.
 """
@@ -25,20 +25,21 @@ from pyspark.sql import types as T
 
 from tradelens.columns import EPISODE_KEYS, STAGE_SIGNALS_SCHEMA, STAGES
 from tradelens.operators.episodes import collapse_episodes, stage_field
-from tradelens.streaming.trade_stream import trades_of_episodes
+from tradelens.plans.trade_build import trades_of_episodes
 
 log = logging.getLogger(__name__)
 
-COMMIT_SCHEMA = "number long, day date, part int, version string"
+COMMIT_SCHEMA = "number long, day date, batch long, part int, version string"
 PARTITIONS = 32
 
 
 class Commit(NamedTuple):
-    """A committed state: the last merged day, and each partition's version."""
+    """A committed state: the last merged day or micro-batch, and each partition's version."""
 
-    number: int
-    day: dt.date | None
-    versions: dict[int, str]
+    number: int = 0
+    day: dt.date | None = None
+    batch: int | None = None
+    versions: dict[int, str] = {}
 
 
 def _subset(df: DataFrame, n: int) -> DataFrame:
@@ -66,17 +67,21 @@ class TradeStore:
         self._episodes = collapse_episodes(empty).schema
         self._trades = trades_of_episodes(collapse_episodes(empty)).schema
 
+    def _files(self, pattern: str) -> list:
+        """Hadoop paths in the store that match a pattern."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{pattern}")
+        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+        return [status.getPath() for status in found or []]
+
     def last_commit(self) -> Commit:
-        """The newest commit; number 0 with nothing merged for a new store."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/commits")
-        if not path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-            return Commit(0, None, {})
-        rows = self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", True).parquet(f"{self.folder}/commits")
-        newest = rows.agg(F.max("number")).first()[0]
-        found = rows.filter(F.col("number") == newest).collect() if newest else []
-        if not found:
-            return Commit(0, None, {})
-        return Commit(newest, found[0]["day"], {r["part"]: r["version"] for r in found if r["part"] is not None})
+        """The newest commit; number 0 with nothing merged for a new store. Reads no older ones."""
+        names = [path.getName() for path in self._files("commits/*")]
+        for name in sorted(names, key=lambda n: int(n.split("-")[0]), reverse=True):
+            if self._files(f"commits/{name}/part-*"):  # else its merge was stopped
+                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.folder}/commits/{name}").collect()
+                versions = {r["part"]: r["version"] for r in rows if r["part"] is not None}
+                return Commit(rows[0]["number"], rows[0]["day"], rows[0]["batch"], versions)
+        return Commit()
 
     def _read(self, table: str, schema: T.StructType, versions: dict[int, str]) -> DataFrame:
         paths = [f"{self.folder}/{table}/{version}/part={part}" for part, version in sorted(versions.items())]
@@ -96,6 +101,16 @@ class TradeStore:
             return before
         arrived = F.to_date("ingest_ts")
         fresh = events.filter((arrived <= F.lit(day)) & (arrived > F.lit(before.day) if before.day else F.lit(True)))
+        return self._merge(fresh, before, day=day)
+
+    def merge_batch(self, events: DataFrame, batch: int) -> Commit:
+        """Merge a stream's micro-batch, unless it or a later one is merged already."""
+        before = self.last_commit()
+        if before.batch is not None and batch <= before.batch:
+            return before
+        return self._merge(events, before, batch=batch)
+
+    def _merge(self, fresh: DataFrame, before: Commit, day: dt.date | None = None, batch: int | None = None) -> Commit:
         version = f"{before.number + 1:06d}-{uuid.uuid4().hex}"
         new = _subset(collapse_episodes(fresh), self.partitions)
         _write(new, f"{self.folder}/arrived/{version}")
@@ -114,11 +129,13 @@ class TradeStore:
             trades = _subset(trades_of_episodes(episodes), self.partitions)
             marks = self.spark.createDataFrame([(p,) for p in touched], "part int")
             _write(trades.unionByName(marks, allowMissingColumns=True), f"{self.folder}/trades/{version}")
-        rows = [(before.number + 1, day, p, v) for p, v in versions.items()] or [(before.number + 1, day, None, None)]
+        number = before.number + 1
+        rows = [(number, day, batch, p, v) for p, v in versions.items()] or [(number, day, batch, None, None)]
         commit = self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
         commit.write.parquet(f"{self.folder}/commits/{version}")
-        log.info("merged events up to %s: %d of %d partitions rewritten", day, len(touched), self.partitions)
-        return Commit(before.number + 1, day, versions)
+        upto = f"day {day}" if batch is None else f"batch {batch}"
+        log.info("merged events up to %s: %d of %d partitions rewritten", upto, len(touched), self.partitions)
+        return Commit(number, day, batch, versions)
 
 
 def catch_up(store: TradeStore, events: DataFrame, days_per_merge: int = 1_000) -> DataFrame:

@@ -12,8 +12,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.columns import TRADE_TABLE_COLUMNS
-from tradelens.operators.episodes import build_trades
+from tradelens.columns import STAGE_SIGNALS_SCHEMA, TRADE_TABLE_COLUMNS
+from tradelens.operators.episodes import build_trades, drop_listed, first_per_key, label_collapsed
 from tradelens.plans.ingest import ingest_pending_csv
 from tradelens.sources.csv_files import read_file_lines
 
@@ -45,6 +45,14 @@ def fixed_schema_trades(events: DataFrame) -> DataFrame:
     return trades.select(*[c for c in TRADE_TABLE_COLUMNS if c in trades.columns])
 
 
+def trades_of_episodes(episodes: DataFrame) -> DataFrame:
+    """The trade table from collapsed episodes, every trade-table column kept."""
+    columns = [f.name for f in STAGE_SIGNALS_SCHEMA.fields if f.name != "event_id"]
+    trades = label_collapsed(episodes, columns).filter(F.col("Target_Profit").isNotNull())
+    deduped = drop_listed(first_per_key(trades, ["Ticker", "Detect_Date"], "row_order"))
+    return deduped.select(*[c for c in TRADE_TABLE_COLUMNS if c in deduped.columns])
+
+
 def csv_folder_to_trades(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
     """Build the labelled trade table from all raw CSV files below a folder (or matching a path pattern).
 

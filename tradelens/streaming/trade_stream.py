@@ -1,32 +1,22 @@
-"""The trade table built from stage events read as a stream.
+"""The trade table kept current by stage events read as a stream.
 
-Collapsing an episode is a set of ``min``/``min_by`` aggregates, which
-Structured Streaming keeps as state, one row per episode, with no
-watermark: a row that arrives months late still updates its episode. In
-``update`` mode each micro-batch emits the episodes it changed, with their
-full aggregated state, and ``foreachBatch`` stores them in an episode log
-partitioned by batch id. Rewriting a batch's partition makes a replayed
-batch harmless, and the checkpoint makes a restart pick up where the last
-committed batch ended.
+Each micro-batch is merged into a ``TradeStore``, which holds the episodes seen
+so far and rewrites only the partitions that the batch touches: a batch costs
+what it changes, however long the stream has run. There is no watermark, so a
+row that arrives months late still updates its episode.
 
-After each micro-batch the trade table is written anew from the log: the
-latest state of each episode, labelled, one trade per ticker and date. That
-costs a pass over the log, so a large stream wants large batches.
+A merge is committed together with its batch id. A batch that is replayed after
+a stop is recognised and left out, and the checkpoint makes a restart pick up
+where the last committed batch ended.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tradelens.columns import EPISODE_KEYS, STAGE_SIGNALS_SCHEMA, TRADE_TABLE_COLUMNS
+from tradelens.columns import STAGE_SIGNALS_SCHEMA
 from tradelens.functions.nulls import nan_to_null
-from tradelens.streaming.batch_log import latest_per_key, store_batch
-from tradelens.operators.episodes import collapse_episodes, drop_listed, first_per_key, label_collapsed
-from tradelens.plans.trade_build import write_trade_table
+from tradelens.plans.incremental_trades import TradeStore
 
 
 def read_event_stream(spark: SparkSession, folder: str, file_pattern: str = "*", files_per_trigger: int = 1) -> DataFrame:
@@ -42,27 +32,13 @@ def read_event_stream(spark: SparkSession, folder: str, file_pattern: str = "*",
     )
 
 
-def log_and_build(log_path: str, trades_path: str, keys: Sequence[str] = EPISODE_KEYS):
-    """A ``foreachBatch`` function that logs the changed episodes and brings the trade table up to date."""
-    store = store_batch(log_path)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store(batch, batch_id)
-        schema = T.StructType([*batch.schema.fields, T.StructField("batch_id", T.LongType())])
-        episodes = latest_per_key(batch.sparkSession.read.schema(schema).parquet(log_path), keys)
-        write_trade_table(trades_of_episodes(episodes), trades_path)
-
-    return write
-
+def run_trade_stream(events: DataFrame, store: TradeStore, checkpoint_path: str) -> None:
+    """Merge everything available now into the store, then stop.
 
-def run_episode_stream(
-    events: DataFrame, log_path: str, trades_path: str, checkpoint_path: str, keys: Sequence[str] = EPISODE_KEYS
-) -> None:
-    """Consume everything available now into the episode log and the trade table, then stop."""
-    collapsed = collapse_episodes(events, "event_id", keys)
+    A store belongs to one checkpoint: its batch ids count from there.
+    """
     query = (
-        collapsed.writeStream.outputMode("update")
-        .foreachBatch(log_and_build(log_path, trades_path, keys))
+        events.writeStream.foreachBatch(store.merge_batch)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
@@ -70,22 +46,12 @@ def run_episode_stream(
     query.awaitTermination()
 
 
-def trades_of_episodes(episodes: DataFrame) -> DataFrame:
-    """The trade table from collapsed episodes, every trade-table column kept."""
-    columns = [f.name for f in STAGE_SIGNALS_SCHEMA.fields if f.name != "event_id"]
-    trades = label_collapsed(episodes, columns).filter(F.col("Target_Profit").isNotNull())
-    deduped = drop_listed(first_per_key(trades, ["Ticker", "Detect_Date"], "row_order"))
-    return deduped.select(*[c for c in TRADE_TABLE_COLUMNS if c in deduped.columns])
-
-
 def stream_trade_build(spark: SparkSession, folder: str, file_pattern: str, output_dir: str) -> DataFrame:
     """Run the stream over the matching files of ``folder`` and return the trade table it has built.
 
-    ``output_dir`` holds the checkpoint, the episode log and the trade table
-    (``trades``); running again with the same folder resumes from the last
-    committed batch.
+    ``output_dir`` holds the checkpoint and the store; running again with the
+    same folder resumes from the last committed batch.
     """
-    events = read_event_stream(spark, folder, file_pattern)
-    trades_path = f"{output_dir}/trades"
-    run_episode_stream(events, f"{output_dir}/episodes", trades_path, f"{output_dir}/checkpoint")
-    return spark.read.parquet(trades_path)
+    store = TradeStore(spark, f"{output_dir}/store")
+    run_trade_stream(read_event_stream(spark, folder, file_pattern), store, f"{output_dir}/checkpoint")
+    return store.trades()
