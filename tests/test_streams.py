@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tradelens.plans import trade_build
+from tradelens.plans import jobs, trade_build
 from tradelens.plans.incremental_trades import TradeStore
 from tradelens.sources import csv_lines
 from tradelens.sources.tables import read_pending_files, read_signal_scores, read_stage_signals, read_trade_history
@@ -64,3 +64,13 @@ def test_a_replayed_batch_is_merged_once_and_a_small_one_rewrites_only_its_parti
     second = store.merge_batch(one_ticker, 1)
     assert sum(second.versions[p] != v for p, v in first.versions.items()) == 1
     same_rows(store.trades(), trade_build.fixed_schema_trades(events))
+
+
+def test_a_csv_table_of_several_files_is_streamed_whole(spark, odd_dir, tmp_path):
+    read_pending_files(spark, odd_dir).repartition(3).write.parquet(f"{tmp_path}/pending_files.parquet")
+    same_rows(jobs.stream_csv_ingest_job(spark, str(tmp_path)), jobs.stream_csv_ingest_job(spark, odd_dir))
+
+
+def test_trades_of_an_event_table_of_several_files_are_streamed_whole(spark, odd_dir, tmp_path):
+    read_stage_signals(spark, odd_dir).repartition(3).write.parquet(f"{tmp_path}/stage_signals.parquet")
+    same_rows(jobs.stream_trade_build_job(spark, str(tmp_path)), trade_build.fixed_schema_trades(read_stage_signals(spark, odd_dir)))

@@ -34,13 +34,14 @@ from tradelens.sources.csv_lines import (
     split_classified,
     with_row_order,
 )
+from tradelens.sources.tables import BATCH_BYTES
 
 
-def read_line_stream(spark: SparkSession, folder: str, file_pattern: str = "*", files_per_trigger: int = 1) -> DataFrame:
+def read_line_stream(spark: SparkSession, folder: str, file_pattern: str = "*", bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Raw CSV lines as a stream of the Parquet files in ``folder`` matching ``file_pattern``."""
     return (
         spark.readStream.schema(PENDING_FILES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .option("pathGlobFilter", file_pattern)
         .parquet(folder)
     )

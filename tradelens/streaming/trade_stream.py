@@ -17,16 +17,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelens.columns import STAGE_SIGNALS_SCHEMA
 from tradelens.functions.nulls import nan_to_null
 from tradelens.plans.incremental_trades import TradeStore
+from tradelens.sources.tables import BATCH_BYTES
 
 
-def read_event_stream(spark: SparkSession, folder: str, file_pattern: str = "*", files_per_trigger: int = 1) -> DataFrame:
+def read_event_stream(spark: SparkSession, folder: str, file_pattern: str = "*", bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Stage events as a stream of the Parquet files in ``folder`` whose names match ``file_pattern``.
 
     NaN turns into NULL on entry, as in the batch readers.
     """
     return nan_to_null(
         spark.readStream.schema(STAGE_SIGNALS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .option("pathGlobFilter", file_pattern)
         .parquet(folder)
     )
