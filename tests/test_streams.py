@@ -74,3 +74,9 @@ def test_a_csv_table_of_several_files_is_streamed_whole(spark, odd_dir, tmp_path
 def test_trades_of_an_event_table_of_several_files_are_streamed_whole(spark, odd_dir, tmp_path):
     read_stage_signals(spark, odd_dir).repartition(3).write.parquet(f"{tmp_path}/stage_signals.parquet")
     same_rows(jobs.stream_trade_build_job(spark, str(tmp_path)), trade_build.fixed_schema_trades(read_stage_signals(spark, odd_dir)))
+
+
+def test_a_score_log_of_several_files_is_evaluated_whole(spark, odd_dir, tmp_path):
+    read_signal_scores(spark, odd_dir).repartition(3).write.parquet(f"{tmp_path}/signal_scores.parquet")
+    read_trade_history(spark, odd_dir).write.parquet(f"{tmp_path}/trade_history.parquet")
+    same_rows(jobs.stream_score_evaluation_job(spark, str(tmp_path)), jobs.stream_score_evaluation_job(spark, odd_dir))

@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelens.columns import SIGNAL_SCORES_SCHEMA
 from tradelens.functions.nulls import nan_to_null
 from tradelens.operators.evaluation import MODEL, label_scores, latest_scores, score_log_metrics
+from tradelens.sources.tables import BATCH_BYTES
 from tradelens.streaming.batch_log import latest_per_key, store_batch
 
 
-def read_score_stream(spark: SparkSession, folder: str, file_pattern: str = "*", files_per_trigger: int = 1) -> DataFrame:
+def read_score_stream(spark: SparkSession, folder: str, file_pattern: str = "*", bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """The score log as a stream of the Parquet files in ``folder`` matching ``file_pattern``."""
     return nan_to_null(
         spark.readStream.schema(SIGNAL_SCORES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .option("pathGlobFilter", file_pattern)
         .parquet(folder)
     )
