@@ -71,3 +71,8 @@ def test_a_broken_merge_leaves_the_table_and_the_next_run_completes_it(spark, ev
 
 def test_a_store_without_events_is_empty(spark, events, tmp_path):
     assert catch_up(TradeStore(spark, str(tmp_path)), events.limit(0)).count() == 0
+
+
+def test_a_merge_writes_no_table_besides_episodes_trades_and_commits(spark, events, tmp_path):
+    TradeStore(spark, str(tmp_path), partitions=4).merge(events, dt.date(2024, 3, 4))
+    assert {p.name for p in tmp_path.iterdir()} == {"episodes", "trades", "commits"}

@@ -1,10 +1,10 @@
 """The trade table kept current by merging new stage events, some days or one micro-batch at a time.
 
-The store is a folder of versioned tables. A merge collapses the new events to
-episodes, combines them with the stored state of the same episodes, and
-rewrites the partitions that they touch, both of the episodes and of the
-trades. Partitions follow the ticker, so an episode, and all trades that share
-a ticker and date, stay in one. Other partitions keep their files.
+The store is a folder of versioned tables. A merge adds the new events to the
+stored episodes and rewrites the partitions that they touch, both of the
+episodes and of the trades. Partitions follow the ticker, so an episode, and
+all trades that share a ticker and date, stay in one. Other partitions keep
+their files.
 
 A commit is one small file that names each partition's current version and the
 last day or micro-batch merged. Readers see a merge as a whole or not at all. After a stop,
@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.columns import EPISODE_KEYS, STAGE_SIGNALS_SCHEMA, STAGES
-from tradelens.operators.episodes import collapse_episodes, stage_field
+from tradelens.operators.episodes import collapse_episodes, keyed_events, stage_field
 from tradelens.plans.trade_build import trades_of_episodes
 
 log = logging.getLogger(__name__)
 
 COMMIT_SCHEMA = "number long, day date, batch long, part int, version string"
 PARTITIONS = 32
+#: Tasks, and so files, over which the episodes of one partition are spread.
+SLICES = 8
 
 
 class Commit(NamedTuple):
@@ -47,15 +49,27 @@ def _subset(df: DataFrame, n: int) -> DataFrame:
 
 
 def _write(table: DataFrame, path: str) -> None:
-    """One folder per partition. Rebalancing splits a hot ticker's partition over several tasks and files."""
-    table.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+    """One folder per partition."""
+    table.write.partitionBy("part").parquet(path)
 
 
-def merge_episodes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """One row per episode from two collapsed tables: the lowest position, and each stage's first row."""
+def as_episodes(events: DataFrame) -> DataFrame:
+    """Every event as an episode of its own, in the columns of ``collapse_episodes``."""
+    row = F.struct("event_id", *[c for c in events.columns if c != "event_id"])
+    stages = [F.when(F.col("Stage") == s, row).alias(stage_field(s)) for s in STAGES]
+    return keyed_events(events).select(*EPISODE_KEYS, F.col("event_id").alias("row_order"), *stages)
+
+
+def merge_episodes(old: DataFrame, new: DataFrame, partitions: int) -> DataFrame:
+    """One row per episode of two tables, with its ``part``: the lowest position, and each stage's first row.
+
+    Rows are shuffled once, the way they are written. Slices by episode keep a hot ticker out of a single task.
+    """
     stages = [stage_field(s) for s in STAGES]
     firsts = [F.min_by(F.col(s), F.col(s)["event_id"]).alias(s) for s in stages]
-    return old.unionByName(new).groupBy(*EPISODE_KEYS).agg(F.min("row_order").alias("row_order"), *firsts)
+    both = _subset(old.unionByName(new), partitions).withColumn("_slice", F.pmod(F.hash("Filter_Group_Id"), F.lit(SLICES)))
+    placed = both.repartition("part", "_slice").groupBy("part", "_slice", *EPISODE_KEYS)
+    return placed.agg(F.min("row_order").alias("row_order"), *firsts).drop("_slice")
 
 
 class TradeStore:
@@ -112,23 +126,18 @@ class TradeStore:
 
     def _merge(self, fresh: DataFrame, before: Commit, day: dt.date | None = None, batch: int | None = None) -> Commit:
         version = f"{before.number + 1:06d}-{uuid.uuid4().hex}"
-        new = _subset(collapse_episodes(fresh), self.partitions)
-        _write(new, f"{self.folder}/arrived/{version}")
-        new = self.spark.read.schema(T.StructType([*self._episodes.fields, T.StructField("part", T.IntegerType())])).parquet(
-            f"{self.folder}/arrived/{version}"
-        )
-        touched = {r["part"] for r in new.select("part").distinct().collect()}
+        touched = {r["part"] for r in _subset(keyed_events(fresh), self.partitions).select("part").distinct().collect()}
         versions = dict(before.versions)
         if touched:
             old = self._read("episodes", self._episodes, {p: v for p, v in before.versions.items() if p in touched})
-            merged = _subset(merge_episodes(old, new.drop("part")), self.partitions)
-            _write(merged, f"{self.folder}/episodes/{version}")
+            _write(merge_episodes(old, as_episodes(fresh), self.partitions), f"{self.folder}/episodes/{version}")
             versions |= dict.fromkeys(touched, version)
             episodes = self._read("episodes", self._episodes, dict.fromkeys(touched, version))
             # A partition may hold no complete episode yet: an empty row keeps its folder.
             trades = _subset(trades_of_episodes(episodes), self.partitions)
             marks = self.spark.createDataFrame([(p,) for p in touched], "part int")
-            _write(trades.unionByName(marks, allowMissingColumns=True), f"{self.folder}/trades/{version}")
+            marked = trades.unionByName(marks, allowMissingColumns=True)
+            _write(marked.hint("rebalance", "part"), f"{self.folder}/trades/{version}")
         number = before.number + 1
         rows = [(number, day, batch, p, v) for p, v in versions.items()] or [(number, day, batch, None, None)]
         commit = self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
