@@ -1,7 +1,11 @@
 """Each stream, consumed to the end, gives the same table as its batch job; a rerun changes nothing."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from tradelens.columns import PENDING_FILES_SCHEMA, SIGNAL_SCORES_SCHEMA
+from tradelens.columns import STAGE_SIGNALS_SCHEMA as EVENTS
 from tradelens.plans import jobs, trade_build
 from tradelens.plans.incremental_trades import TradeStore
 from tradelens.sources import csv_lines
@@ -66,17 +70,30 @@ def test_a_replayed_batch_is_merged_once_and_a_small_one_rewrites_only_its_parti
     same_rows(store.trades(), trade_build.fixed_schema_trades(events))
 
 
-def test_a_csv_table_of_several_files_is_streamed_whole(spark, odd_dir, tmp_path):
-    read_pending_files(spark, odd_dir).repartition(3).write.parquet(f"{tmp_path}/pending_files.parquet")
-    same_rows(jobs.stream_csv_ingest_job(spark, str(tmp_path)), jobs.stream_csv_ingest_job(spark, odd_dir))
-
-
-def test_trades_of_an_event_table_of_several_files_are_streamed_whole(spark, odd_dir, tmp_path):
-    read_stage_signals(spark, odd_dir).repartition(3).write.parquet(f"{tmp_path}/stage_signals.parquet")
-    same_rows(jobs.stream_trade_build_job(spark, str(tmp_path)), trade_build.fixed_schema_trades(read_stage_signals(spark, odd_dir)))
-
-
-def test_a_score_log_of_several_files_is_evaluated_whole(spark, odd_dir, tmp_path):
-    read_signal_scores(spark, odd_dir).repartition(3).write.parquet(f"{tmp_path}/signal_scores.parquet")
-    read_trade_history(spark, odd_dir).write.parquet(f"{tmp_path}/trade_history.parquet")
-    same_rows(jobs.stream_score_evaluation_job(spark, str(tmp_path)), jobs.stream_score_evaluation_job(spark, odd_dir))
+def test_a_csv_table_of_several_files_is_streamed_whole(spark, tmp_path):
+    lines = [(i, "a.csv", i, f"K{i},1,2.5" if i > 1 else "Ticker,Filter_Group_Id,Detect_Price") for i in range(1, 10)]
+    pending = spark.createDataFrame(lines, PENDING_FILES_SCHEMA)
+    pending.repartition(3).write.parquet(f"{tmp_path}/pending_files.parquet")
+    same_rows(jobs.stream_csv_ingest_job(spark, str(tmp_path)), csv_lines.csv_glob_union(pending))
+
+
+def test_trades_of_an_event_table_of_several_files_are_streamed_whole(spark, tmp_path):
+    stages = [("3rd_VALLEY", "2024-01-05", 10.0), ("4th_EXIT", "2024-01-09", 11.0)]
+    values = [dict(event_id=2 * k + i, Ticker=f"K{k}", Filter_Group_Id=1, Stage=s, Detect_Date=d, Detect_Price=p)
+              for k in range(5) for i, (s, d, p) in enumerate(stages)]
+    events = spark.createDataFrame([tuple(v.get(f.name) for f in EVENTS.fields) for v in values], EVENTS)
+    events.repartition(3).write.parquet(f"{tmp_path}/stage_signals.parquet")
+    streamed = jobs.stream_trade_build_job(spark, str(tmp_path))
+    assert streamed.count() == 5
+    same_rows(streamed, trade_build.fixed_schema_trades(events))
+
+
+def test_a_score_log_of_several_files_is_evaluated_whole(spark, tmp_path):
+    at = dt.datetime(2024, 1, 1)
+    values = [dict(score_id=i, model_name="m", trade_id=i, split="test", score=i / 10, scored_ts=at) for i in range(9)]
+    scores = spark.createDataFrame([tuple(v.get(f.name) for f in SIGNAL_SCORES_SCHEMA.fields) for v in values], SIGNAL_SCORES_SCHEMA)
+    scores.repartition(3).write.parquet(f"{tmp_path}/signal_scores.parquet")
+    trades = spark.createDataFrame([(i, int(i > 5)) for i in range(9)], "trade_id long, Target_Profit int")
+    trades.write.parquet(f"{tmp_path}/trade_history.parquet")
+    metrics = jobs.stream_score_evaluation_job(spark, str(tmp_path)).collect()
+    assert [(m.n_test, m.positives, m.accuracy, m.roc_auc) for m in metrics] == [(9, 3, 1.0, 1.0)]
