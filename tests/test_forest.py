@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradelens.operators.forest import bag_copies, best_splits, cut_points
-from tradelens.operators.models import ForestParams, fit_forest
+from tradelens.operators.models import ForestParams, fit_forest, predict
 
 PARAMS = ForestParams(n_trees=3, max_depth=3, features_per_split=2)
 
@@ -69,3 +69,12 @@ def test_thresholds_lie_between_values():
     assert cut_points(np.array([4.0, 4.0]), 256).tolist() == []
     assert cut_points(np.arange(100.0), 4).tolist() == [25.5, 50.5, 75.5]
     assert cut_points(np.array([-np.inf, 0.0, np.inf]), 256).tolist() == [-np.inf, 0.0]
+
+
+def test_scores_of_test_rows_do_not_depend_on_partitions(rows):
+    test = rows.filter("split = 'test'")
+    one, many = (predict(fit_forest(rows, ["a", "b", "c"], PARAMS, partitions=n), test).select("trade_id", "label", "score").toPandas() for n in (1, 5))
+    one, many = one.sort_values("trade_id"), many.sort_values("trade_id")
+    assert len(one) == 8_000 and one["score"].between(0, 1).all()
+    assert one["score"].tolist() == many["score"].tolist()
+    assert one.loc[one["label"] == 1, "score"].mean() > one.loc[one["label"] == 0, "score"].mean()
