@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tradelens.operators.forest import bag_copies, best_splits, cut_points
+from tradelens.operators.forest import Forest, bag_copies, best_splits, cut_points
 from tradelens.operators.models import ForestParams, fit_forest, predict
+from tradelens.operators.node_arrays import TreePaths
+from tradelens.plans.modelling import forest_summary
 
 PARAMS = ForestParams(n_trees=3, max_depth=3, features_per_split=2)
 
@@ -78,3 +80,10 @@ def test_scores_of_test_rows_do_not_depend_on_partitions(rows):
     assert len(one) == 8_000 and one["score"].between(0, 1).all()
     assert one["score"].tolist() == many["score"].tolist()
     assert one.loc[one["label"] == 1, "score"].mean() > one.loc[one["label"] == 0, "score"].mean()
+
+
+def test_the_summary_counts_nodes_and_depth_of_each_tree(spark):
+    left, right = np.array([1, 1, 3, 3, 4, 5]), np.array([2, 1, 4, 3, 4, 5])
+    paths = TreePaths(np.array([0, 5]), np.zeros(6, int), np.zeros(6), left, right, np.zeros(6), 4)
+    found = forest_summary(spark, Forest(paths, np.ones(1), ("a",))).orderBy("tree_id").collect()
+    assert [tuple(r) for r in found] == [(0, 5, 2, 1.0), (1, 1, 0, 1.0)]
