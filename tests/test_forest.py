@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradelens.operators.forest import Forest, bag_copies, best_splits, cut_points
-from tradelens.operators.models import ForestParams, fit_forest, predict
+from tradelens.operators.models import ForestParams, fit_forest, impurity_importance, predict
 from tradelens.operators.node_arrays import TreePaths
 from tradelens.plans.modelling import forest_summary
 
@@ -87,3 +87,21 @@ def test_the_summary_counts_nodes_and_depth_of_each_tree(spark):
     paths = TreePaths(np.array([0, 5]), np.zeros(6, int), np.zeros(6), left, right, np.zeros(6), 4)
     found = forest_summary(spark, Forest(paths, np.ones(1), ("a",))).orderBy("tree_id").collect()
     assert [tuple(r) for r in found] == [(0, 5, 2, 1.0), (1, 1, 0, 1.0)]
+
+
+def test_importances_are_shares_in_the_decrease_of_impurity(spark, rows):
+    forest = fit_forest(rows, ["a", "b", "c"], PARAMS)
+    paths = forest.paths
+    train = rows.filter("split = 'train'").withColumn("draw", F.xxhash64(F.lit(PARAMS.seed), "trade_id", "a", "b", "c")).toPandas()
+    x, shares = train[["a", "b", "c"]].to_numpy(), np.zeros(3)
+    for tree, root in enumerate(paths.roots):
+        weight = bag_copies(train["draw"].to_numpy().astype(np.uint64), tree) * train["weight"].to_numpy()
+        node, drops = np.full(len(x), root), np.zeros(3)
+        for _ in range(PARAMS.max_depth):
+            after = paths.step(x, node)
+            np.add.at(drops, paths.feature[node], weight * (paths.value[after] - paths.value[node]) ** 2)
+            node = after
+        shares += drops / drops.sum() / len(paths.roots)
+    found = {r["feature"]: r["importance"] for r in impurity_importance(forest, spark, ["a", "b", "c"]).collect()}
+    assert found == pytest.approx(dict(zip("abc", shares)))
+    assert found["c"] == 0 and sum(found.values()) == pytest.approx(1)
