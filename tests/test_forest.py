@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tradelens.operators import forest as forests
 from tradelens.operators.forest import Forest, bag_copies, best_splits, cut_points
 from tradelens.operators.models import ForestParams, fit_forest, impurity_importance, predict
 from tradelens.operators.node_arrays import TreePaths
@@ -105,3 +106,13 @@ def test_importances_are_shares_in_the_decrease_of_impurity(spark, rows):
     found = {r["feature"]: r["importance"] for r in impurity_importance(forest, spark, ["a", "b", "c"]).collect()}
     assert found == pytest.approx(dict(zip("abc", shares)))
     assert found["c"] == 0 and sum(found.values()) == pytest.approx(1)
+
+
+def test_blocks_that_are_counted_together_give_the_same_forest(rows, monkeypatch):
+    expected = fit_forest(rows, ["a", "b", "c"], PARAMS)
+    monkeypatch.setattr(forests, "ROWS_PER_BLOCK", 1_000)
+    monkeypatch.setattr(forests, "BLOCKS_AT_ONCE", 3)
+    found = fit_forest(rows, ["a", "b", "c"], PARAMS, partitions=2)
+    for one, other in zip(found.paths, expected.paths):
+        assert np.array_equal(one, other)
+    assert found.importances.tolist() == expected.importances.tolist()
