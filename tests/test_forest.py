@@ -8,7 +8,7 @@ from tradelens.operators import forest as forests
 from tradelens.operators.forest import Forest, bag_copies, best_splits, cut_points
 from tradelens.operators.models import ForestParams, fit_forest, impurity_importance, predict
 from tradelens.operators.node_arrays import TreePaths
-from tradelens.plans.modelling import forest_summary
+from tradelens.plans.modelling import forest_summary, prepare
 
 PARAMS = ForestParams(n_trees=3, max_depth=3, features_per_split=2)
 
@@ -116,3 +116,10 @@ def test_blocks_that_are_counted_together_give_the_same_forest(rows, monkeypatch
     for one, other in zip(found.paths, expected.paths):
         assert np.array_equal(one, other)
     assert found.importances.tolist() == expected.importances.tolist()
+
+
+def test_prepared_rows_are_stored_by_column(rows):
+    prepared = prepare(rows.select("trade_id", "a", "b", F.col("label").alias("Target_Profit")), ["a", "b"])
+    assert prepared.rows.columns == ["label", "trade_id", "a", "b", "split", "weight"]
+    assert prepared.rows.count() == 40_000
+    assert all(f.endswith(".parquet") for f in prepared.rows.inputFiles()) and prepared.rows.inputFiles()
