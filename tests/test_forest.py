@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tradelens.operators import forest as forests
 from tradelens.operators.forest import Forest, bag_copies, best_splits, cut_points
 from tradelens.operators.models import ForestParams, fit_forest, impurity_importance, predict
-from tradelens.operators.node_arrays import TreePaths
+from tradelens.operators.node_arrays import TreePaths, places
 from tradelens.plans.modelling import forest_summary, prepare
 
 PARAMS = ForestParams(n_trees=3, max_depth=3, features_per_split=2)
@@ -123,3 +123,37 @@ def test_prepared_rows_are_stored_by_column(rows):
     assert prepared.rows.columns == ["label", "trade_id", "a", "b", "split", "weight"]
     assert prepared.rows.count() == 40_000
     assert all(f.endswith(".parquet") for f in prepared.rows.inputFiles()) and prepared.rows.inputFiles()
+
+
+def test_places_are_those_of_a_walk_from_node_to_node():
+    random = np.random.default_rng(3)
+    columns = random.integers(0, 9, (4, 500)).astype(np.uint8)
+    feature, first_right = random.integers(0, 4, 31), random.integers(1, 300, 31) % 11
+    for depth in range(6):
+        walked = np.zeros(500, int)
+        for _ in range(depth):
+            walked = 2 * walked + 1 + (columns[feature[walked], np.arange(500)] >= first_right[walked])
+        assert places(columns, feature, first_right, depth).tolist() == (walked - (2**depth - 1)).tolist()
+
+
+def test_scores_are_those_of_a_walk_from_node_to_node():
+    """A tree with leaves at depths 1 to 3 and one without splits; some values lie on the thresholds or can't be compared."""
+    left, right = np.array([1, 1, 3, 5, 4, 5, 6, 7]), np.array([2, 1, 4, 6, 4, 5, 6, 7])
+    threshold = np.array([0.5, np.inf, 0.25, 0.75, np.inf, np.inf, np.inf, np.inf])
+    paths = TreePaths(np.array([0, 7]), np.array([0, 0, 1, 0, 0, 0, 0, 0]), threshold, left, right, np.arange(8) / 7, 3)
+    x = np.array([[a, b] for a in (0.5, 0.6, 0.75, 0.8, np.inf, -np.inf, np.nan) for b in (0.2, 0.25, 0.3, np.nan)])
+    total = np.zeros(len(x))
+    for root in paths.roots:
+        node = np.full(len(x), root)
+        for _ in range(paths.depth):
+            node = paths.step(x, node)
+        total += paths.value[node]
+    assert paths.scores(x).tolist() == (total / 2).tolist()
+
+
+@pytest.mark.parametrize("bins", [127, 128, 129])
+def test_cells_are_counted_where_they_just_fill_a_byte(rows, bins):
+    params = ForestParams(n_trees=2, max_depth=1, features_per_split=1, max_bins=bins)
+    paths = fit_forest(rows, ["a"], params).paths
+    assert paths.sizes() == [(3, 1), (3, 1)]
+    assert paths.threshold[paths.roots] == pytest.approx([300, 300], abs=10)
