@@ -1,8 +1,10 @@
 """Merging stage events in steps gives the table that a build over all of them gives."""
 
 import datetime as dt
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tradelens.columns import STAGE_SIGNALS_SCHEMA
 from tradelens.plans import incremental_trades
@@ -76,3 +78,19 @@ def test_a_store_without_events_is_empty(spark, events, tmp_path):
 def test_a_merge_writes_no_table_besides_episodes_trades_and_commits(spark, events, tmp_path):
     TradeStore(spark, str(tmp_path), partitions=4).merge(events, dt.date(2024, 3, 4))
     assert {p.name for p in tmp_path.iterdir()} == {"episodes", "trades", "commits"}
+
+
+def test_one_pass_finds_the_open_days_and_their_partitions(spark, events, tmp_path, monkeypatch):
+    # Made-up events: the last day has none that belongs to an episode, and one has no day.
+    keyless = events.filter("event_id = 16")
+    later = events.union(keyless.withColumn("ingest_ts", F.lit(dt.datetime(2024, 3, 7)))).union(keyless.withColumn("ingest_ts", F.lit(None)))
+    store = TradeStore(spark, str(tmp_path), partitions=64)
+    days = store.open_days(later)
+    assert [day.day for day in days] == [1, 2, 4, 7]
+    assert [len(parts) for parts in days.values()] == [2, 2, 1, 0]
+    with monkeypatch.context() as no_search:
+        no_search.setattr(incremental_trades, "keyed_events", searched := Mock(wraps=incremental_trades.keyed_events))
+        assert contents(catch_up(store, later, days_per_merge=1)) == contents(fixed_schema_trades(events))
+        assert searched.call_count == 3  # once for each merge with episodes, to read its events
+    assert store.last_commit().day == dt.date(2024, 3, 7)
+    assert store.open_days(later) == {}

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,17 +106,31 @@ class TradeStore:
         """The trade table as of the last commit, with every column."""
         return self._read("trades", self._trades, self.last_commit().versions).filter("row_order IS NOT NULL")
 
-    def merge(self, events: DataFrame, day: dt.date) -> Commit:
+    def open_days(self, events: DataFrame) -> dict[dt.date, set[int]]:
+        """The days after the last committed one on which events arrived, oldest first, and the partitions that each touches.
+
+        A day is listed even if none of its events belongs to an episode.
+        """
+        last, day = self.last_commit().day, F.to_date("ingest_ts")
+        fresh = events.filter(day > F.lit(last) if last else day.isNotNull())
+        part = F.when(F.col("Ticker").isNotNull() & F.col("Filter_Group_Id").isNotNull(), F.col("part"))
+        pairs = _subset(fresh, self.partitions).select(day.alias("day"), part.alias("part")).distinct()
+        days = pairs.groupBy("day").agg(F.collect_list("part").alias("parts")).orderBy("day")
+        return {r["day"]: set(r["parts"]) for r in days.collect()}
+
+    def merge(self, events: DataFrame, day: dt.date, touched: set[int] | None = None) -> Commit:
         """Merge the events that arrived after the last committed day, up to and with ``day``.
 
-        Merging the same days again changes nothing.
+        ``touched`` are the partitions of these events, if the caller knows them
+        from ``open_days``; else they are looked up. Merging the same days again
+        changes nothing.
         """
         before = self.last_commit()
         if before.day and day <= before.day:
             return before
         arrived = F.to_date("ingest_ts")
         fresh = events.filter((arrived <= F.lit(day)) & (arrived > F.lit(before.day) if before.day else F.lit(True)))
-        return self._merge(fresh, before, day=day)
+        return self._merge(fresh, before, day=day, touched=touched)
 
     def merge_batch(self, events: DataFrame, batch: int) -> Commit:
         """Merge a stream's micro-batch, unless it or a later one is merged already."""
@@ -124,9 +139,12 @@ class TradeStore:
             return before
         return self._merge(events, before, batch=batch)
 
-    def _merge(self, fresh: DataFrame, before: Commit, day: dt.date | None = None, batch: int | None = None) -> Commit:
+    def _merge(
+        self, fresh: DataFrame, before: Commit, day: dt.date | None = None, batch: int | None = None, touched: set[int] | None = None
+    ) -> Commit:
         version = f"{before.number + 1:06d}-{uuid.uuid4().hex}"
-        touched = {r["part"] for r in _subset(keyed_events(fresh), self.partitions).select("part").distinct().collect()}
+        if touched is None:
+            touched = {r["part"] for r in _subset(keyed_events(fresh), self.partitions).select("part").distinct().collect()}
         versions = dict(before.versions)
         if touched:
             old = self._read("episodes", self._episodes, {p: v for p, v in before.versions.items() if p in touched})
@@ -152,10 +170,9 @@ def catch_up(store: TradeStore, events: DataFrame, days_per_merge: int = 1_000)
 
     A run that is up to date merges one new day. One that is behind takes up to
     ``days_per_merge`` days with events at once, which gives the same table.
+    One pass finds the open days and the partitions that all merges touch.
     """
-    last = store.last_commit().day
-    days = events.select(F.to_date("ingest_ts").alias("day")).distinct().dropna()
-    open_ = sorted(r["day"] for r in days.collect() if last is None or r["day"] > last)
-    for first in range(0, len(open_), days_per_merge):
-        store.merge(events, open_[first : first + days_per_merge][-1])
+    open_ = store.open_days(events)
+    for days in batched(open_, days_per_merge):
+        store.merge(events, days[-1], set().union(*(open_[day] for day in days)))
     return store.trades()
