@@ -7,12 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.columns import TARGET
-from tradelens.plans.trade_build import fixed_schema_trades
+from tradelens.columns import DROP_COLUMNS, EPISODE_KEYS, STAGES, TARGET
+from tradelens.operators.episodes import collapse_episodes, stage_field
+from tradelens.plans.trade_build import fixed_schema_trades, trades_of_episodes
 
 TRADE_KEYS = ("Ticker", "Detect_Date")
 #: Where a trade came from, not what it is.
 ORIGIN = ("row_order", "source_file", "ingest_ts")
+#: Event columns that are in neither table or not compared.
+UNUSED = tuple(c for c in (*ORIGIN, *DROP_COLUMNS) if c not in EPISODE_KEYS)
 
 
 def table_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -43,6 +46,16 @@ def table_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def changes_since(events: DataFrame, since: dt.datetime) -> DataFrame:
-    """How the events that arrived at ``since`` or later change the trades built from the earlier ones."""
-    earlier = events.filter(F.col("ingest_ts") < F.lit(since))
-    return table_changes(fixed_schema_trades(earlier), fixed_schema_trades(events))
+    """How the events that arrived at ``since`` or later change the trades built from the earlier ones.
+
+    The new table needs no second shuffle of the earlier events: their episodes
+    are collapsed as for the old table, and those of the later events are joined
+    to them, which is partitioned the same way.
+    """
+    arrived = F.col("ingest_ts")
+    earlier = events.filter(arrived < F.lit(since)).drop(*UNUSED)
+    later = events.filter((arrived >= F.lit(since)) | arrived.isNull()).drop(*UNUSED)
+    both = collapse_episodes(earlier).alias("old").join(collapse_episodes(later).alias("late"), list(EPISODE_KEYS), "full")
+    # A stage's struct begins with its event's id, so the least one is the first row.
+    firsts = [F.least(f"old.{c}", f"late.{c}").alias(c) for c in ("row_order", *map(stage_field, STAGES))]
+    return table_changes(fixed_schema_trades(earlier), trades_of_episodes(both.select(*EPISODE_KEYS, *firsts)))

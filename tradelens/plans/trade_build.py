@@ -12,8 +12,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.columns import STAGE_SIGNALS_SCHEMA, TRADE_TABLE_COLUMNS
-from tradelens.operators.episodes import build_trades, drop_listed, first_per_key, label_collapsed
+from tradelens.columns import TRADE_TABLE_COLUMNS, VALLEY_STAGE
+from tradelens.operators.episodes import build_trades, drop_listed, first_per_key, label_collapsed, stage_field
 from tradelens.plans.ingest import ingest_pending_csv
 from tradelens.sources.csv_files import read_file_lines
 
@@ -47,7 +47,7 @@ def fixed_schema_trades(events: DataFrame) -> DataFrame:
 
 def trades_of_episodes(episodes: DataFrame) -> DataFrame:
     """The trade table from collapsed episodes, every trade-table column kept."""
-    columns = [f.name for f in STAGE_SIGNALS_SCHEMA.fields if f.name != "event_id"]
+    columns = [c for c in episodes.schema[stage_field(VALLEY_STAGE)].dataType.names if c != "event_id"]
     trades = label_collapsed(episodes, columns).filter(F.col("Target_Profit").isNotNull())
     deduped = drop_listed(first_per_key(trades, ["Ticker", "Detect_Date"], "row_order"))
     return deduped.select(*[c for c in TRADE_TABLE_COLUMNS if c in deduped.columns])
